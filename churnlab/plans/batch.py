@@ -49,6 +49,7 @@ class RetentionRun:
         config: RetentionConfig = RetentionConfig(),
         probabilities: str = STANDIN,
         load_model: Callable | None = None,
+        model_store: str | None = None,
     ):
         self.spark = spark
         self.events = events
@@ -56,6 +57,7 @@ class RetentionRun:
         self.config = config
         self.probabilities = probabilities
         self.load_model = load_model
+        self.model_store = model_store
         self.report: dict = {}
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ class RetentionRun:
     def models(self):
         from churnlab.operators.models import train_churn_models
 
-        return train_churn_models(self.features, seed=self.config.seed)
+        return train_churn_models(self.features, seed=self.config.seed, store=self.model_store)
 
     @cached_property
     def predictions(self) -> DataFrame:

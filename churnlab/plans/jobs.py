@@ -19,6 +19,8 @@ from churnlab.sources.tables import EVENT_TABLES, load_event_tables, read_table
 
 
 def retention_run(spark: SparkSession, source_dir: str, probabilities: str = STANDIN, **kw) -> RetentionRun:
+    """The batch over ``source_dir``; fitted churn models are kept in the input's model store."""
+    kw.setdefault("model_store", zone_for(spark, source_dir, "models"))
     return RetentionRun(spark, load_event_tables(spark, source_dir), zone_for(spark, source_dir, probabilities),
                         probabilities=probabilities, **kw)
 
@@ -116,3 +118,354 @@ def policy_cutoffs(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.operators.actions import policy_cutoffs as cutoffs
 
     return cutoffs(retention_run(spark, source_dir).actions)
+
+
+# --- analysis -------------------------------------------------------------
+def _actions(spark, source_dir):
+    return retention_run(spark, source_dir).actions
+
+
+def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import portfolio_kpis as kpis
+
+    return kpis(retention_run(spark, source_dir).value)
+
+
+def top_priority(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    from churnlab.operators.analysis import top_priority as top
+
+    return top(_actions(spark, source_dir), k)
+
+
+def _tiered(spark, source_dir):
+    from churnlab.operators.analysis import strategic_segments as tiers
+
+    run = retention_run(spark, source_dir)
+    return materialize(tiers(run.actions), f"{run.zone}/strategic_segments")
+
+
+def strategic_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _tiered(spark, source_dir).select(
+        "customer_id", "health_segment", "next_best_action", "score_confidence", "strategic_segment")
+
+
+def strategic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import strategic_summary as summary
+
+    return summary(_tiered(spark, source_dir))
+
+
+def tier_confidence_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import tier_confidence_pivot as pivot
+
+    return pivot(_tiered(spark, source_dir))
+
+
+def budget_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import budget_plan as plan
+
+    return plan(_actions(spark, source_dir))
+
+
+def bootstrap_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import bootstrap_ci as boot
+
+    return boot(_actions(spark, source_dir))
+
+
+def action_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import action_mix as mix
+
+    return mix(_actions(spark, source_dir))
+
+
+def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators import analysis as AN
+
+    run = retention_run(spark, source_dir)
+    tiered = materialize(AN.strategic_segments(run.actions), f"{run.zone}/strategic_segments")
+    plan = materialize(AN.budget_plan(run.actions), f"{run.zone}/budget_plan")
+    return AN.executive_summary(AN.strategic_summary(tiered), plan, AN.action_mix(run.actions))
+
+
+def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import segment_counts as counts
+
+    return counts(retention_run(spark, source_dir).health)
+
+
+def health_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import health_histogram as hist
+
+    return hist(retention_run(spark, source_dir).health)
+
+
+def health_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import health_density as kde
+
+    return kde(retention_run(spark, source_dir).health)
+
+
+def approx_clv_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.analysis import approx_clv_percentiles as pct
+
+    return pct(retention_run(spark, source_dir).features)
+
+
+# --- BI measures ----------------------------------------------------------
+def _mart(spark, source_dir):
+    from churnlab.operators.measures import customer_mart as mart
+
+    return mart(_actions(spark, source_dir))
+
+
+def customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir)
+
+
+def _measure(name):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        from churnlab.operators import measures as M
+
+        return getattr(M, name)(_mart(spark, source_dir))
+
+    job.__name__ = name
+    job.__doc__ = f"The {name.replace('_', ' ')} measure over the unfiltered customer mart."
+    return job
+
+
+population_measures = _measure("population_measures")
+risk_measures = _measure("risk_measures")
+value_measures = _measure("value_measures")
+campaign_roi = _measure("campaign_roi")
+cost_per_saved_customer = _measure("cost_per_saved_customer")
+high_confidence_value = _measure("high_confidence_value")
+top_decile_value = _measure("top_decile_value")
+budget_targeted_value = _measure("budget_targeted_value")
+value_decomposition = _measure("value_decomposition")
+segment_confidence_matrix = _measure("segment_confidence_matrix")
+
+
+def best_scenario(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.measures import best_scenario as best
+
+    return best(retention_run(spark, source_dir).scenarios)
+
+
+# --- models ---------------------------------------------------------------
+def _features(spark, source_dir):
+    return retention_run(spark, source_dir).features
+
+
+def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.models import stratified_split as split
+
+    return split(_features(spark, source_dir))
+
+
+def _one_model(name):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return retention_run(spark, source_dir, MODEL).models.test_scores[name]
+
+    job.__doc__ = f"Fit the {name.replace('_', ' ')} churn model on the train split and score the test split."
+    return job
+
+
+logistic_churn_model = _one_model("logistic_regression")
+forest_churn_model = _one_model("random_forest")
+boosted_churn_model = _one_model("boosted_trees")
+
+
+def train_churn_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = retention_run(spark, source_dir, MODEL)
+    return materialize(run.models.metrics, f"{run.zone}/model_metrics")
+
+
+def churn_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention_run(spark, source_dir, MODEL).predictions
+
+
+def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.models import feature_importance as importance
+
+    run = retention_run(spark, source_dir, MODEL)
+    return materialize(importance(run.models), f"{run.zone}/feature_importance")
+
+
+def _standin_pairs(spark, source_dir):
+    return _features(spark, source_dir).select("churned", FE.standin_probability().alias("churn_probability"))
+
+
+def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.models import classification_counts
+
+    return classification_counts(_standin_pairs(spark, source_dir))
+
+
+def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.operators.models import roc_auc as auc
+
+    return auc(_standin_pairs(spark, source_dir))
+
+
+# --- support tweets -------------------------------------------------------
+def _tweets(spark, source_dir):
+    from churnlab.sources.tweets import tweet_scan
+    from churnlab.sources.tables import table_path
+
+    return tweet_scan(spark, table_path(source_dir, "tweets"))
+
+
+def clean_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tweets import clean_tweets as clean
+
+    return clean(_tweets(spark, source_dir))
+
+
+def _inbound(spark, source_dir, check=True):
+    from churnlab.sources.tweets import clean_tweets as clean, inbound_tweets
+
+    return inbound_tweets(clean(_tweets(spark, source_dir)), check)
+
+
+def tweet_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tweets import tweets_to_tickets
+
+    return tweets_to_tickets(_inbound(spark, source_dir))
+
+
+def tweet_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tweets import tweets_to_mentions
+
+    return tweets_to_mentions(_inbound(spark, source_dir))
+
+
+def author_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tweets import author_activity as activity
+
+    return activity(_inbound(spark, source_dir, check=False))
+
+
+def proxy_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tweets import author_activity as activity, proxy_transactions as proxy
+
+    return proxy(activity(_inbound(spark, source_dir, check=False)))
+
+
+def adapt_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tables import table_path
+    from churnlab.sources.tweets import adapt_tweets as adapt
+
+    raw = zone_for(spark, source_dir, "tweets") + "/raw"
+    return materialize(adapt(spark, table_path(source_dir, "tweets"), raw), zone_for(spark, source_dir, "tweets") + "/adapt_report")
+
+
+# --- ingest, publishing, whole runs ----------------------------------------
+def ingest_event_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.files import ingest_event_files as ingest
+    from churnlab.sources.tables import table_path
+
+    paths = {t: table_path(source_dir, t) for t in EVENT_TABLES}
+    return ingest(spark, paths, zone_for(spark, source_dir, "ingest") + "/raw")
+
+
+def _publish(run: RetentionRun) -> DataFrame:
+    from churnlab.plans.mart import publish_mart as publish
+
+    return materialize(publish(run, f"{run.zone}/mart"), f"{run.zone}/mart_report")
+
+
+def publish_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _publish(retention_run(spark, source_dir, MODEL))
+
+
+def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.plans.mart import quality_checks as checks
+
+    run = retention_run(spark, source_dir, MODEL)
+    _publish(run)
+    raw = {t: getattr(run.events, t) for t in EVENT_TABLES}
+    return checks(spark, f"{run.zone}/mart", raw)
+
+
+def retention_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw events -> features -> models -> health -> value -> actions -> scenarios -> mart; then the checks.
+
+    Returns the quality report of the published mart.
+    """
+    return quality_checks(spark, source_dir)
+
+
+def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adapt the support-tweet dump to event tables, run the whole batch on them, return the quality report."""
+    from churnlab.plans.mart import quality_checks as checks
+    from churnlab.sources.tables import EventTables, table_path
+    from churnlab.sources.tweets import adapt_tweets as adapt
+
+    base = zone_for(spark, source_dir, "tweet_run")
+    adapt(spark, table_path(source_dir, "tweets"), f"{base}/raw").collect()
+    events = EventTables(*(spark.read.parquet(f"{base}/raw/{t}") for t in EVENT_TABLES))
+    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=f"{base}/models")
+    _publish(run)
+    return checks(spark, f"{base}/mart", {t: getattr(events, t) for t in EVENT_TABLES})
+
+
+def synthetic_event_tables(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Generate as many synthetic customers as purchases has distinct ids; write and count the three tables."""
+    from churnlab.sources.generate import generate_dataset
+
+    n = read_table(spark, source_dir, "purchases").where(F.col("customer_id").isNotNull()) \
+        .select("customer_id").distinct().count()
+    events = generate_dataset(spark, n, seed)
+    base = zone_for(spark, source_dir, "synthetic")
+    parts = []
+    for t in EVENT_TABLES:
+        written = materialize(getattr(events, t), f"{base}/{t}")
+        parts.append(written.agg(F.count(F.lit(1)).alias("rows"),
+                                 F.count_distinct("customer_id").alias("customers")).select(F.lit(t).alias("table"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- streams --------------------------------------------------------------
+def _stream_dirs(spark, source_dir, name):
+    from churnlab.session import checkpoint_root, source_key
+    from churnlab.streaming.jobs import STATE_VERSION
+
+    out = zone_for(spark, source_dir, "streams") + f"/{STATE_VERSION}/{name}"
+    ckpt = f"{checkpoint_root(spark)}/churnlab-streams/{source_key(source_dir)}/{STATE_VERSION}/{name}"
+    return out, ckpt
+
+
+def rfm_stream(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    from churnlab.sources.tables import table_path
+    from churnlab.streaming.jobs import rfm_stream as run
+
+    out, ckpt = _stream_dirs(spark, source_dir, "rfm_stream")
+    return run(spark, table_path(source_dir, "purchases"), out, ckpt, as_of)
+
+
+def sentiment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tables import table_path
+    from churnlab.streaming.jobs import sentiment_stream as run
+
+    out, ckpt = _stream_dirs(spark, source_dir, "sentiment_stream")
+    return run(spark, table_path(source_dir, "support_tickets"), table_path(source_dir, "social_mentions"), out, ckpt)
+
+
+def event_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tables import table_path
+    from churnlab.streaming.jobs import event_ingest_stream as run
+
+    out, ckpt = _stream_dirs(spark, source_dir, "event_ingest_stream")
+    return run(spark, {t: table_path(source_dir, t) for t in EVENT_TABLES}, out + "/raw", ckpt)
+
+
+def tweet_ticket_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from churnlab.sources.tables import table_path
+    from churnlab.streaming.jobs import tweet_ticket_stream as run
+
+    out, ckpt = _stream_dirs(spark, source_dir, "tweet_ticket_stream")
+    return run(spark, table_path(source_dir, "tweets"), out + "/support_tickets", ckpt)
