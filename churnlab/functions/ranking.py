@@ -70,14 +70,21 @@ def ranked(
     return joined.select(*out_cols)
 
 
-def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float]) -> DataFrame:
+SMALL_DISTINCT = 1_000_000
+
+
+def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float],
+                    small_distinct: int = SMALL_DISTINCT) -> DataFrame:
     """One-row DataFrame of exact quantiles of ``value`` (NULLs skipped).
 
     Each quantile q is interpolated linearly at position q (n - 1) of the
     sorted values, as numpy, pandas and DuckDB's ``quantile_cont`` do. Ties are
     first collapsed into (value, count) pairs, so a value held by a third of
-    all rows costs one row; the distinct values are then ranked with
-    :func:`ranked`. NULL when there are no values.
+    all rows costs one row. When at most ``small_distinct`` distinct values
+    remain (counted first), Spark's exact ``percentile`` with frequencies
+    takes them in one bounded buffer; beyond that the distinct values are
+    ranked with :func:`ranked` and the two neighbours of each position picked.
+    NULL when there are no values.
     """
     counts = (
         df.select(value.alias("_q_v"))
@@ -85,6 +92,11 @@ def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float]
         .groupBy("_q_v")
         .agg(F.count(F.lit(1)).alias("_q_n"))
     )
+    if counts.count() <= small_distinct:
+        return counts.agg(*[
+            F.percentile(F.col("_q_v"), float(q), F.col("_q_n")).cast("double").alias(name)
+            for name, q in quantiles.items()
+        ])
     r = ranked(counts, [F.col("_q_v").asc()], running={"_q_cum": F.col("_q_n")}, row_number="_q_rn")
     n = r.agg(F.coalesce(F.sum("_q_n"), F.lit(0))).scalar()
     aggs = []
@@ -98,3 +110,8 @@ def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float]
         at_hi = F.max(F.when((first <= hi) & (hi < F.col("_q_cum")), F.col("_q_v")))
         aggs.append((at_lo + (at_hi - at_lo) * frac).cast("double").alias(name))
     return r.agg(*aggs)
+
+
+def exact_quantile_values(df: DataFrame, value: Column, quantiles: Mapping[str, float]) -> dict:
+    """:func:`exact_quantiles` as a dict of Python numbers (None when there are no values)."""
+    return exact_quantiles(df, value, quantiles).first().asDict()

@@ -9,7 +9,8 @@ from churnlab.config import (
     ACTION_RULES, DRIVER_LABELS, FALLBACK_ACTION, NO_DRIVER_LABEL, SCENARIOS, UNKNOWN_ACTION_COST, ActionRules,
 )
 from churnlab.functions.columns import lookup, round_half_even
-from churnlab.functions.ranking import exact_quantiles, ranked
+from churnlab.functions.ranking import exact_quantile_values, exact_quantiles, ranked
+from churnlab.functions.stats import lit, scalars
 from churnlab.operators.value import signal_volume
 
 ACTION_COLUMNS = (
@@ -75,19 +76,16 @@ def top_driver(rules: ActionRules = ActionRules()) -> Column:
 def customer_actions(value: DataFrame, rules: ActionRules = ActionRules()) -> DataFrame:
     """Add next_best_action, action_reason, final_action_cost, top_driver and priority_score.
 
-    The clv quantile is found once by a distributed ranking; the largest net
-    value and action cost are scalar subqueries over ``value``.
+    The clv quantile and then the largest net value and action cost are each
+    one aggregation, used as literals.
     """
-    clv_p75 = exact_quantiles(value, F.col("clv"), {"clv_p75": rules.high_value_quantile}).scalar()
+    clv_p75 = lit(exact_quantile_values(value, F.col("clv"), {"clv_p75": rules.high_value_quantile})["clv_p75"])
     out = value.withColumn("_nba", next_best_action(clv_p75, rules))
     out = out.withColumn("next_best_action", F.col("_nba.action")).withColumn("action_reason", F.col("_nba.reason"))
     out = out.drop("_nba").withColumn("final_action_cost", action_cost(F.col("next_best_action")))
     out = out.withColumn("top_driver", top_driver(rules))
-    largest = out.agg(
-        F.max("expected_net_value").alias("net"), F.max("final_action_cost").alias("cost")
-    )
-    max_net = largest.select("net").scalar()
-    max_cost = largest.select("cost").scalar()
+    largest = scalars(out, net=F.max("expected_net_value"), cost=F.max("final_action_cost"))
+    max_net, max_cost = lit(largest["net"]), lit(largest["cost"])
     w = lookup(F.col("score_confidence"), rules.confidence_weight, rules.default_confidence_weight)
     priority = (
         F.lit(rules.w_probability) * F.col("churn_probability")
@@ -113,7 +111,7 @@ def campaign_scenarios(actions: DataFrame, scenarios=SCENARIOS) -> DataFrame:
     always present and nest.
     """
     positive = actions.where(F.col("expected_net_value") > 0)
-    n = positive.agg(F.count(F.lit(1))).scalar()
+    n = lit(scalars(positive, n=F.count(F.lit(1)))["n"], "long")
     r = ranked(positive, priority_order(), row_number="_rn")
     aggs, rows = [], []
     for i, (label, pct) in enumerate(scenarios):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from churnlab.config import CONFIDENCES, PLAN_BUDGETS, TIERS
 from churnlab.functions.columns import draw
-from churnlab.functions.ranking import exact_quantiles, ranked
+from churnlab.functions.ranking import exact_quantile_values, ranked
+from churnlab.functions.stats import lit, scalars
 from churnlab.operators.actions import priority_order
 
 
@@ -48,8 +49,8 @@ def strategic_segments(actions: DataFrame) -> DataFrame:
     ``actions`` must carry sentiment_mean. The clv and ROI cut-offs are exact
     75th percentiles over all customers.
     """
-    clv_p75 = exact_quantiles(actions, F.col("clv"), {"q": 0.75}).scalar()
-    roi_p75 = exact_quantiles(actions, F.col("expected_roi"), {"q": 0.75}).scalar()
+    clv_p75 = lit(exact_quantile_values(actions, F.col("clv"), {"q": 0.75})["q"])
+    roi_p75 = lit(exact_quantile_values(actions, F.col("expected_roi"), {"q": 0.75})["q"])
     seg = F.col("health_segment")
     tier = (
         F.when((seg == "Critical") & (F.col("clv") >= clv_p75), F.lit(TIERS[0]))
@@ -176,8 +177,8 @@ def executive_summary(summary: DataFrame, plan: DataFrame, mix: DataFrame) -> Da
 def health_histogram(health: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width bins of health_score from min to max, the last closed; empty bins kept."""
     spark = health.sparkSession
-    stats = health.agg(F.min("health_score").alias("lo"), F.max("health_score").alias("hi"))
-    lo0, hi0 = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = scalars(health, lo=F.min("health_score"), hi=F.max("health_score"))
+    lo0, hi0 = lit(stats["lo"]), lit(stats["hi"])
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
@@ -211,11 +212,9 @@ def health_density(health: DataFrame, points: int = 200) -> DataFrame:
     partial aggregation. No rows when n < 2 or the deviation is 0.
     """
     x = F.col("health_score")
-    stats = health.where(x.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi")
-    )
-    n, s = stats.select("n").scalar(), stats.select("s").scalar()
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = scalars(health.where(x.isNotNull()), n=F.count(F.lit(1)), s=F.stddev_samp(x), lo=F.min(x), hi=F.max(x))
+    n, s = lit(stats["n"], "long"), lit(stats["s"])
+    lo, hi = lit(stats["lo"]), lit(stats["hi"])
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
     distinct = health.where(x.isNotNull()).groupBy(x.alias("xi")).agg(F.count(F.lit(1)).alias("cnt"))
     distinct = distinct.where((n >= 2) & (s > 0))

@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from churnlab.config import FeatureRules
 from churnlab.functions.columns import clamp, clean_number
+from churnlab.functions.stats import lit
 from churnlab.operators.rfm import BASE_COLUMNS
 from churnlab.operators.sentiment import SENTIMENT_COLUMNS
 
@@ -42,11 +43,11 @@ def churn_features(base: DataFrame, sentiment: DataFrame, rules: FeatureRules =
 
     clv = max(monetary_avg, 1) * max(frequency, 1) / churn rate, and 0 when the
     customer has no priced purchase. Finally every NULL, NaN or infinite number
-    becomes 0. The churn rate is a scalar subquery over the same customers, so
-    ``base`` and ``sentiment`` should be written tables.
+    becomes 0. The churn rate is one aggregation over the joined customers,
+    used as a literal.
     """
     joined = join_sentiment(base, sentiment)
-    rate = churn_rate(joined, rules).scalar()
+    rate = lit(churn_rate(joined, rules).first()["churn_rate"])
     priced = F.col("monetary_avg").isNotNull()
     apv = F.when(priced, F.greatest(F.col("monetary_avg"), F.lit(1.0))).otherwise(F.lit(0.0))
     pf = F.greatest(F.col("frequency"), F.lit(1)).cast("long")

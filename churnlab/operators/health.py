@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlab.config import HealthRules
 from churnlab.functions.columns import round_half_even
+from churnlab.functions.stats import lit, scalars
 
 HEALTH_COLUMNS = (
     "customer_id", "health_score", "health_segment", "churn_probability",
@@ -32,11 +33,12 @@ def health_scores(scored: DataFrame, rules: HealthRules = HealthRules()) -> Data
 
     ``scored`` carries the feature columns and ``churn_probability``; a
     missing probability falls back to the churn label. The min and max of the
-    four scaled columns are scalar subqueries over ``scored``.
+    four scaled columns come from one aggregation over ``scored``.
     """
     cols = ("recency_days", "frequency", "monetary_avg", "sentiment_mean")
-    stats = scored.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols])
-    mm = {c: minmax(c, stats.select(f"lo_{c}").scalar(), stats.select(f"hi_{c}").scalar()) for c in cols}
+    stats = scalars(scored, **{f"lo_{c}": F.min(c).cast("double") for c in cols},
+                    **{f"hi_{c}": F.max(c).cast("double") for c in cols})
+    mm = {c: minmax(c, lit(stats[f"lo_{c}"]), lit(stats[f"hi_{c}"])) for c in cols}
     p = F.coalesce(F.col("churn_probability"), F.col("churned").cast("double"))
     rfm_part = (
         F.lit(rules.w_recency) * (F.lit(1.0) - mm["recency_days"])

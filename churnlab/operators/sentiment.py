@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.config import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS
+from churnlab.functions.stats import lit, scalars, spread
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +65,8 @@ def keyword_sentiment(texts: DataFrame) -> DataFrame:
 
 
 def latest_text_date(texts: DataFrame) -> Column:
-    """Latest date of any text, as a scalar subquery (rows of every id included)."""
-    return texts.agg(F.max("date")).scalar()
+    """Latest date of any text (rows of every id included), as a literal."""
+    return lit(scalars(texts, d=F.max("date"))["d"], "date")
 
 
 def recent_texts(scored: DataFrame, texts: DataFrame | None = None, days: int = RECENT_DAYS) -> DataFrame:
@@ -82,15 +83,15 @@ def customer_sentiment(texts: DataFrame, units: Column | None = None, days: int
     """
     units = keyword_units(F.col("text")) if units is None else units
     anchor = latest_text_date(texts)
-    recent = F.col("date") >= F.date_sub(anchor, days)
-    score = units.cast("double") / F.lit(float(SCORE_UNIT))
-    agg = texts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.sum(units).alias("_s"),
+    rows = spread(texts).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", units.alias("_u"), (F.col("date") >= F.date_sub(anchor, days)).alias("_recent"))
+    agg = rows.groupBy("customer_id").agg(
+        F.sum("_u").alias("_s"),
         F.count(F.lit(1)).alias("_n"),
-        F.min(score).alias("sentiment_min"),
-        F.max(score).alias("sentiment_max"),
-        F.sum(F.when(recent, units)).alias("_rs"),
-        F.count(F.when(recent, F.lit(1))).alias("_rn"),
+        F.min("_u").alias("_lo"),
+        F.max("_u").alias("_hi"),
+        F.sum(F.when(F.col("_recent"), F.col("_u"))).alias("_rs"),
+        F.count(F.when(F.col("_recent"), F.lit(1))).alias("_rn"),
     )
     unit = F.lit(float(SCORE_UNIT))
     mean = F.col("_s").cast("double") / (unit * F.col("_n"))
@@ -98,8 +99,8 @@ def customer_sentiment(texts: DataFrame, units: Column | None = None, days: int
     return agg.select(
         "customer_id",
         mean.alias("sentiment_mean"),
-        "sentiment_min",
-        "sentiment_max",
+        (F.col("_lo").cast("double") / unit).alias("sentiment_min"),
+        (F.col("_hi").cast("double") / unit).alias("sentiment_max"),
         recent_mean.alias("sentiment_recent_mean"),
         (recent_mean - mean).alias("sentiment_trend"),
     )

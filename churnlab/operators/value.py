@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnlab.config import ValueRules
 from churnlab.functions.columns import lookup
 from churnlab.functions.ranking import exact_quantiles
+from churnlab.functions.stats import lit
 
 VALUE_COLUMNS = (
     "customer_id", "health_segment", "health_score", "churn_probability", "clv", "intervention_cost",
@@ -35,8 +36,8 @@ def customer_value(health: DataFrame, rules: ValueRules = ValueRules()) -> DataF
     """Add intervention cost, uplift, expected CLV saved, net value, ROI and confidence.
 
     ``health`` carries health_segment, churn_probability, clv, sentiment_mean
-    and the activity counts. The volume quantiles are computed once here
-    (an eager, distributed ranking) and used as scalar subqueries.
+    and the activity counts. The volume quantiles are computed once here and
+    used as literals.
     """
     seg = F.col("health_segment")
     cost = lookup(seg, rules.intervention_cost, rules.default_cost).cast("double")
@@ -50,8 +51,8 @@ def customer_value(health: DataFrame, rules: ValueRules = ValueRules()) -> DataF
     saved = F.coalesce(F.col("churn_probability"), F.lit(0.0)) * F.col("retention_uplift_prob") * F.coalesce(
         F.col("clv"), F.lit(0.0)
     )
-    cuts = volume_cutoffs(health, rules)
-    q33, q66 = cuts.select("volume_q33").scalar(), cuts.select("volume_q66").scalar()
+    cuts = volume_cutoffs(health, rules).first()
+    q33, q66 = lit(cuts["volume_q33"]), lit(cuts["volume_q66"])
     v = signal_volume()
     confidence = F.when(v >= q66, F.lit("High")).when(v >= q33, F.lit("Medium")).otherwise(F.lit("Low"))
     out = health.withColumn("intervention_cost", cost).withColumn("retention_uplift_prob", uplift)

@@ -111,13 +111,17 @@ class RetentionRun:
             return self.features.join(p, "customer_id", "left")
         return self.features.withColumn("churn_probability", FE.standin_probability())
 
+    # Health and value are one plan over the written features: their population
+    # statistics are scalar subqueries over that table. The wide action stage is
+    # written, so later statistics (scenario sizes, budget running costs) nest
+    # no further subqueries inside their plans.
     @cached_property
     def health(self) -> DataFrame:
-        return self._write("health_scores", H.health_scores(self.scored, self.config.health))
+        return H.health_scores(self.scored, self.config.health)
 
     @cached_property
     def value(self) -> DataFrame:
-        return self._write("customer_value", V.customer_value(self.health, self.config.value))
+        return V.customer_value(self.health, self.config.value)
 
     @cached_property
     def actions(self) -> DataFrame:
@@ -129,12 +133,15 @@ class RetentionRun:
 
     # --- published projections -----------------------------------------
     def health_table(self) -> DataFrame:
-        return self.health.select(*H.HEALTH_COLUMNS)
+        """The health_scores table, written."""
+        return self._write("health_scores", self.health.select(*H.HEALTH_COLUMNS))
 
     def value_table(self) -> DataFrame:
-        return self.value.select(*V.VALUE_COLUMNS)
+        """The customer_value table, written."""
+        return self._write("customer_value", self.value.select(*V.VALUE_COLUMNS))
 
     def actions_table(self) -> DataFrame:
+        """The customer_actions table (written as the wide action stage)."""
         return self.actions.select(*A.ACTION_COLUMNS)
 
     def features_table(self) -> DataFrame:

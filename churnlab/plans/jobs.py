@@ -431,12 +431,11 @@ def synthetic_event_tables(spark: SparkSession, source_dir: str, seed: int = 42)
 
 # --- streams --------------------------------------------------------------
 def _stream_dirs(spark, source_dir, name):
-    from churnlab.session import checkpoint_root, source_key
+    """Output folder and checkpoint of a stream; the checkpoint lives beside the output it describes."""
     from churnlab.streaming.jobs import STATE_VERSION
 
     out = zone_for(spark, source_dir, "streams") + f"/{STATE_VERSION}/{name}"
-    ckpt = f"{checkpoint_root(spark)}/churnlab-streams/{source_key(source_dir)}/{STATE_VERSION}/{name}"
-    return out, ckpt
+    return out, f"{out}/_checkpoint"
 
 
 def rfm_stream(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
