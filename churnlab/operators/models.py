@@ -175,7 +175,7 @@ def roc_auc(scored: DataFrame, label: str = "churned", score: str = "churn_proba
     out = agg.select(
         F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.col("negatives"), F.lit(0)).cast("long").alias("negatives"),
-        (F.col("_u") / (F.col("positives").cast("double") * F.col("negatives"))).alias("roc_auc"),
+        F.try_divide(F.col("_u"), F.col("positives").cast("double") * F.col("negatives")).alias("roc_auc"),
     )
     if check:
         row = out.first()
