@@ -8,6 +8,7 @@ binned curve of ``BinaryClassificationEvaluator``.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -99,9 +100,9 @@ class FittedModel:
         return [0.0] * len(MODEL_FEATURES)
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = 50_000, cap: int = 4096) -> int:
-    """Partitions for a training set: few for small sets (job overhead), more as rows grow."""
-    return max(1, min(cap, n_rows // rows_per_partition + 1))
+def training_partitions(spark, n_rows: int, rows_per_partition: int = 50_000, cap: int = 8192) -> int:
+    """Partitions for a training set: every core busy on small sets, more partitions as rows grow."""
+    return max(spark.sparkContext.defaultParallelism, min(cap, n_rows // rows_per_partition + 1))
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 1200, c: float = 1.0) -> FittedModel:
@@ -114,14 +115,22 @@ def fit_logistic(train: DataFrame, max_iter: int = 1200, c: float = 1.0) -> Fitt
     lr = LogisticRegression(featuresCol="features_vec", labelCol="churned", maxIter=max_iter, regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True)
     stages = [standardizer(train), _assembler(z), lr]
-    return FittedModel("logistic_regression", Pipeline(stages=stages).fit(train.repartition(training_partitions(n))))
+    data = train.repartition(training_partitions(train.sparkSession, n))
+    return FittedModel("logistic_regression", Pipeline(stages=stages).fit(data))
 
 
-def fit_forest(train: DataFrame, trees: int = 250, seed: int = 42, max_depth: int = 30, max_bins: int = 64) -> FittedModel:
-    """Random forest, sqrt(features) per split, grown to the deepest depth MLlib allows."""
+def fit_forest(train: DataFrame, trees: int = 250, seed: int = 42, max_depth: int = 30, max_bins: int = 64,
+               node_memory_mb: int = 1024) -> FittedModel:
+    """Random forest, sqrt(features) per split, grown to the deepest depth MLlib allows.
+
+    Deep trees have many open nodes per level: a larger node-statistics budget
+    means fewer passes over the data, and cached node ids spare re-walking the
+    trees for every row at every level.
+    """
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol="churned", numTrees=trees, maxDepth=max_depth,
-                                featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1)
-    data = train.repartition(training_partitions(train.count()))
+                                featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1,
+                                maxMemoryInMB=node_memory_mb, cacheNodeIds=True, checkpointInterval=10)
+    data = train.repartition(training_partitions(train.sparkSession, train.count()))
     return FittedModel("random_forest", Pipeline(stages=[_assembler(), rf]).fit(data))
 
 
@@ -130,8 +139,8 @@ def fit_boosted(train: DataFrame, rounds: int = 250, seed: int = 42) -> FittedMo
     checkpoint_root(train.sparkSession)
     gbt = GBTClassifier(featuresCol="features_vec", labelCol="churned", maxIter=rounds, stepSize=0.05, maxDepth=5,
                         subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, lossType="logistic",
-                        checkpointInterval=10, cacheNodeIds=True)
-    data = train.repartition(training_partitions(train.count()))
+                        checkpointInterval=10)
+    data = train.repartition(training_partitions(train.sparkSession, train.count()))
     return FittedModel("boosted_trees", Pipeline(stages=[_assembler(), gbt]).fit(data))
 
 
@@ -223,14 +232,20 @@ def features_fingerprint(features: DataFrame) -> str:
 
 
 def _fit_all(features: DataFrame, seed: int, candidates) -> TrainedModels:
+    """Fit the candidates concurrently (one thread each submits its own Spark jobs), then evaluate."""
     split = stratified_split(features, seed).checkpoint(eager=True)
-    fitted, scores, rows = {}, {}, None
-    for order, name in enumerate(candidates):
+
+    def fit(name):
         model, test_scores = fit_candidate(name, features, split, seed)
-        test_scores = test_scores.checkpoint(eager=True)
+        return name, model, test_scores.checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        results = list(pool.map(fit, candidates))
+    fitted, scores, rows = {}, {}, None
+    for order, (name, model, test_scores) in enumerate(results):
         fitted[name], scores[name] = model, test_scores
-        rows = _metrics_row(name, order, test_scores) if rows is None else rows.unionByName(
-            _metrics_row(name, order, test_scores))
+        row = _metrics_row(name, order, test_scores)
+        rows = row if rows is None else rows.unionByName(row)
     return _ranked_models(split, fitted, scores, rows.checkpoint(eager=True))
 
 

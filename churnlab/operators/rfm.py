@@ -103,10 +103,14 @@ def transactions_summary(purchases: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(tables: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ids per table (relative error about ``rsd``)."""
+def approx_distinct_customers(tables: dict[str, DataFrame], lg_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct non-null ids per table.
+
+    With 2^16 buckets the relative standard error is about 0.4%. The sketch is
+    one binary buffer per task, merged after the partial aggregation.
+    """
     parts = [
-        df.agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("distinct_customers"))
+        df.agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("distinct_customers"))
         .select(F.lit(name).alias("table"), "distinct_customers")
         for name, df in tables.items()
     ]
@@ -114,3 +118,24 @@ def approx_distinct_customers(tables: dict[str, DataFrame], rsd: float = 0.005)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def retention_cohorts(purchases: DataFrame) -> DataFrame:
+    """Monthly cohorts by first purchase month, with the share of each cohort buying in each later month.
+
+    Purchases are first reduced to distinct (customer, month) pairs with a
+    partial aggregation, so a customer with many rows contributes at most one
+    row per month; the cohort of each customer is the minimum of those months.
+    """
+    month = F.trunc(F.col("date"), "month")
+    active = _known(purchases).groupBy("customer_id", month.alias("month")).agg(F.count(F.lit(1)).alias("_rows"))
+    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(cohort, "customer_id")
+    offset = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    counts = joined.groupBy("cohort_month", offset.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    out = counts.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention_share"),
+    )

@@ -468,3 +468,8 @@ def tweet_ticket_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
     out, ckpt = _stream_dirs(spark, source_dir, "tweet_ticket_stream")
     return run(spark, table_path(source_dir, "tweets"), out + "/support_tickets", ckpt)
+
+
+def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and the share of each still buying in each later month."""
+    return R.retention_cohorts(read_table(spark, source_dir, "purchases"))

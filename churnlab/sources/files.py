@@ -79,3 +79,14 @@ def ingest_event_files(spark: SparkSession, paths: dict[str, str], raw_zone: str
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the table at ``path``: Parquet by default, or CSV with a header."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).option("escape", '"').csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown table format {fmt!r}")
