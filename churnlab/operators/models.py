@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -119,14 +120,26 @@ def fit_logistic(train: DataFrame, max_iter: int = 1200, c: float = 1.0) -> Fitt
     return FittedModel("logistic_regression", Pipeline(stages=stages).fit(data))
 
 
+def _heap_mb(spark) -> int:
+    """Configured heap of the processes that run tasks (the driver in local mode), in MiB."""
+    local = spark.sparkContext.master.startswith("local")
+    text = spark.conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g") or "1g"
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t[-1] in units else int(t) // (1024 * 1024)
+
+
 def fit_forest(train: DataFrame, trees: int = 250, seed: int = 42, max_depth: int = 30, max_bins: int = 64,
-               node_memory_mb: int = 1024) -> FittedModel:
+               node_memory_mb: int | None = None) -> FittedModel:
     """Random forest, sqrt(features) per split, grown to the deepest depth MLlib allows.
 
     Deep trees have many open nodes per level: a larger node-statistics budget
-    means fewer passes over the data, and cached node ids spare re-walking the
-    trees for every row at every level.
+    (by default a quarter of the task heap, at most 1 GiB) means fewer passes
+    over the data, and cached node ids spare re-walking the trees for every row
+    at every level.
     """
+    if node_memory_mb is None:
+        node_memory_mb = max(256, min(1024, _heap_mb(train.sparkSession) // 4))
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol="churned", numTrees=trees, maxDepth=max_depth,
                                 featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1,
                                 maxMemoryInMB=node_memory_mb, cacheNodeIds=True, checkpointInterval=10)
@@ -265,6 +278,37 @@ def _ranked_models(split, fitted, scores, table) -> TrainedModels:
     return TrainedModels(split, fitted, scores, metrics, best, table)
 
 
+_LOADED: dict = {}
+_LOADED_MAX = 8
+
+
+class StoredModels(Mapping):
+    """Fitted pipelines of one store entry, loaded on first use.
+
+    Entries are keyed by a content fingerprint, so a loaded pipeline is kept in
+    a small per-process cache and never reloaded while it stays there.
+    """
+
+    def __init__(self, where: str, names):
+        self.where, self.names = where, tuple(names)
+
+    def __getitem__(self, name: str) -> FittedModel:
+        if name not in self.names:
+            raise KeyError(name)
+        path = f"{self.where}/model_{name}"
+        if path not in _LOADED:
+            if len(_LOADED) >= _LOADED_MAX:
+                _LOADED.pop(next(iter(_LOADED)))
+            _LOADED[path] = FittedModel(name, PipelineModel.load(path))
+        return _LOADED[path]
+
+    def __iter__(self):
+        return iter(self.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+
 def train_churn_models(features: DataFrame, seed: int = 42, candidates=CANDIDATES, store: str | None = None) -> TrainedModels:
     """Fit each candidate on one split, evaluate on the test rows, rank by AUC (ties to the earlier).
 
@@ -280,7 +324,7 @@ def train_churn_models(features: DataFrame, seed: int = 42, candidates=CANDIDATE
     try:
         table = spark.read.parquet(f"{where}/metrics_table")
         split = spark.read.parquet(f"{where}/split")
-        fitted = {c: FittedModel(c, PipelineModel.load(f"{where}/model_{c}")) for c in candidates}
+        fitted = StoredModels(where, candidates)
         scores = {c: spark.read.parquet(f"{where}/test_{c}") for c in candidates}
         return _ranked_models(split, fitted, scores, table)
     except Exception as exc:  # nothing stored yet for this content: fit and store
