@@ -63,7 +63,8 @@ def stratified_split(features: DataFrame, seed: int = 42, test_fraction: float =
 
 
 # --- fitting --------------------------------------------------------------
-def _assembler(cols=MODEL_FEATURES, out: str = "features_vec") -> VectorAssembler:
+def feature_vector(cols=MODEL_FEATURES, out: str = "features_vec") -> VectorAssembler:
+    """The nine model inputs as one vector column (NULLs kept, features are already filled)."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep")
 
 
@@ -115,7 +116,7 @@ def fit_logistic(train: DataFrame, max_iter: int = 1200, c: float = 1.0) -> Fitt
     z = [f"z_{col}" for col in MODEL_FEATURES]
     lr = LogisticRegression(featuresCol="features_vec", labelCol="churned", maxIter=max_iter, regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True)
-    stages = [standardizer(train), _assembler(z), lr]
+    stages = [standardizer(train), feature_vector(z), lr]
     data = train.repartition(training_partitions(train.sparkSession, n))
     return FittedModel("logistic_regression", Pipeline(stages=stages).fit(data))
 
@@ -144,7 +145,7 @@ def fit_forest(train: DataFrame, trees: int = 250, seed: int = 42, max_depth: in
                                 featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1,
                                 maxMemoryInMB=node_memory_mb, cacheNodeIds=True, checkpointInterval=10)
     data = train.repartition(training_partitions(train.sparkSession, train.count()))
-    return FittedModel("random_forest", Pipeline(stages=[_assembler(), rf]).fit(data))
+    return FittedModel("random_forest", Pipeline(stages=[feature_vector(), rf]).fit(data))
 
 
 def fit_boosted(train: DataFrame, rounds: int = 250, seed: int = 42) -> FittedModel:
@@ -154,7 +155,7 @@ def fit_boosted(train: DataFrame, rounds: int = 250, seed: int = 42) -> FittedMo
                         subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, lossType="logistic",
                         checkpointInterval=10)
     data = train.repartition(training_partitions(train.sparkSession, train.count()))
-    return FittedModel("boosted_trees", Pipeline(stages=[_assembler(), gbt]).fit(data))
+    return FittedModel("boosted_trees", Pipeline(stages=[feature_vector(), gbt]).fit(data))
 
 
 FITTERS = {"logistic_regression": fit_logistic, "random_forest": fit_forest, "boosted_trees": fit_boosted}
