@@ -8,6 +8,7 @@ binned curve of ``BinaryClassificationEvaluator``.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from fractions import Fraction
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -321,22 +323,33 @@ def train_churn_models(features: DataFrame, seed: int = 42, candidates=CANDIDATE
     spark = features.sparkSession
     if store is None:
         return _fit_all(features, seed, candidates)
-    where = f"{store.rstrip('/')}/{features_fingerprint(features)}-seed{seed}"
+    key = f"{store.rstrip('/')}/{features_fingerprint(features)}-seed{seed}"
+    found = _stored_version(spark, key)
+    if found is None:
+        # A new version folder each time; its metrics table is written last and marks it complete.
+        found = f"version-{uuid.uuid4().hex}"
+        trained = _fit_all(features, seed, candidates)
+        trained.split.write.parquet(f"{key}/{found}/split")
+        for c in candidates:
+            trained.fitted[c].model.save(f"{key}/{found}/model_{c}")
+            trained.test_scores[c].write.parquet(f"{key}/{found}/test_{c}")
+        trained.table.withColumn("version", F.lit(found)).write.parquet(f"{key}/{found}/metrics_table")
+        return trained
+    where = f"{key}/{found}"
+    table = spark.read.parquet(f"{where}/metrics_table").drop("version")
+    split = spark.read.parquet(f"{where}/split")
+    scores = {c: spark.read.parquet(f"{where}/test_{c}") for c in candidates}
+    return _ranked_models(split, StoredModels(where, candidates), scores, table)
+
+
+def _stored_version(spark, key: str) -> str | None:
+    """The first complete version of a store entry; None if there is none yet."""
     try:
-        table = spark.read.parquet(f"{where}/metrics_table")
-        split = spark.read.parquet(f"{where}/split")
-        fitted = StoredModels(where, candidates)
-        scores = {c: spark.read.parquet(f"{where}/test_{c}") for c in candidates}
-        return _ranked_models(split, fitted, scores, table)
-    except Exception as exc:  # nothing stored yet for this content: fit and store
-        log.info("no stored churn models at %s (%s); fitting", where, type(exc).__name__)
-    trained = _fit_all(features, seed, candidates)
-    trained.split.write.mode("overwrite").parquet(f"{where}/split")
-    for c in candidates:
-        trained.fitted[c].model.write().overwrite().save(f"{where}/model_{c}")
-        trained.test_scores[c].write.mode("overwrite").parquet(f"{where}/test_{c}")
-    trained.table.write.mode("overwrite").parquet(f"{where}/metrics_table")
-    return trained
+        return spark.read.parquet(f"{key}/*/metrics_table").agg(F.min("version")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def churn_predictions(trained: TrainedModels, features: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from churnlab.operators import features as FE
 from churnlab.operators import rfm as R
 from churnlab.operators import sentiment as S
 from churnlab.plans.batch import MODEL, STANDIN, RetentionRun
-from churnlab.session import materialize, zone_for
+from churnlab.session import materialize, run_zone, zone_for
 from churnlab.sources.tables import EVENT_TABLES, load_event_tables, read_table
 
 
 def retention_run(spark: SparkSession, source_dir: str, probabilities: str = STANDIN, **kw) -> RetentionRun:
     """The batch over ``source_dir``; fitted churn models are kept in the input's model store."""
     kw.setdefault("model_store", zone_for(spark, source_dir, "models"))
-    return RetentionRun(spark, load_event_tables(spark, source_dir), zone_for(spark, source_dir, probabilities),
+    return RetentionRun(spark, load_event_tables(spark, source_dir), run_zone(spark, source_dir, probabilities),
                         probabilities=probabilities, **kw)
 
 
@@ -356,8 +356,8 @@ def adapt_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import table_path
     from churnlab.sources.tweets import adapt_tweets as adapt
 
-    raw = zone_for(spark, source_dir, "tweets") + "/raw"
-    return materialize(adapt(spark, table_path(source_dir, "tweets"), raw), zone_for(spark, source_dir, "tweets") + "/adapt_report")
+    base = run_zone(spark, source_dir, "tweets")
+    return materialize(adapt(spark, table_path(source_dir, "tweets"), f"{base}/raw"), f"{base}/adapt_report")
 
 
 # --- ingest, publishing, whole runs ----------------------------------------
@@ -366,7 +366,7 @@ def ingest_event_files(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import table_path
 
     paths = {t: table_path(source_dir, t) for t in EVENT_TABLES}
-    return ingest(spark, paths, zone_for(spark, source_dir, "ingest") + "/raw")
+    return ingest(spark, paths, run_zone(spark, source_dir, "ingest") + "/raw")
 
 
 def _publish(run: RetentionRun) -> DataFrame:
@@ -402,10 +402,10 @@ def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import EventTables, table_path
     from churnlab.sources.tweets import adapt_tweets as adapt
 
-    base = zone_for(spark, source_dir, "tweet_run")
+    base = run_zone(spark, source_dir, "tweet_run")
     adapt(spark, table_path(source_dir, "tweets"), f"{base}/raw").collect()
     events = EventTables(*(spark.read.parquet(f"{base}/raw/{t}") for t in EVENT_TABLES))
-    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=f"{base}/models")
+    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "tweet_models"))
     _publish(run)
     return checks(spark, f"{base}/mart", {t: getattr(events, t) for t in EVENT_TABLES})
 
@@ -417,7 +417,7 @@ def synthetic_event_tables(spark: SparkSession, source_dir: str, seed: int = 42)
     n = read_table(spark, source_dir, "purchases").where(F.col("customer_id").isNotNull()) \
         .select("customer_id").distinct().count()
     events = generate_dataset(spark, n, seed)
-    base = zone_for(spark, source_dir, "synthetic")
+    base = run_zone(spark, source_dir, "synthetic")
     parts = []
     for t in EVENT_TABLES:
         written = materialize(getattr(events, t), f"{base}/{t}")
