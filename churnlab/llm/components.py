@@ -1,0 +1,34 @@
+"""Connected components of an undirected graph, by alternating large and small stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnlab.session import staged
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the edges ``(a, b)`` but the roots; a root is its component's least node.
+
+    Each round links neighbours to the least node among them (Kiveris et al.,
+    2014) and is written, so a lost executor costs one round. The number of
+    rounds grows with the logarithm of the component sizes.
+    """
+    now = staged(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    seen = _signature(now)
+    while seen[0]:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        lower = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        after = staged(lower.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
+        before, seen, now = seen, _signature(after), after
+        if seen == before:
+            break
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
