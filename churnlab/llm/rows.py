@@ -1,28 +1,37 @@
-"""Taking single rows out of a table of large texts without shuffling the texts that stay."""
+"""Taking single rows out of a table of large texts without writing or shuffling the texts that stay."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.bloom import blocked_filter, probe_blocks, slot_count
 from churnlab.session import staged
 
-ROW = "_row"
+#: Where a row lies: a hash of its file's path, and its place in the file.
+PLACE = ("_file", "_row")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``doc``, a struct of all columns, and a unique number per row; written, so that the numbers stay as they are."""
-    return staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias(ROW)), "numbered")
+def placed(docs: DataFrame) -> DataFrame:
+    """``doc``, a struct of all columns, and ``PLACE``, which names each row of a table as read from its files.
+
+    What is not such a table (rows made in the session, a union) is written first.
+    """
+    place = [F.xxhash64("_metadata.file_path").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1])]
+    try:
+        return docs.select(F.struct(*docs.columns).alias("doc"), *place)
+    except AnalysisException:
+        return placed(staged(docs, "documents"))
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of :func:`numbered` rows whose number is not in ``dropped``.
+    """The documents of :func:`placed` rows that are not in ``dropped``, which holds their ``PLACE``.
 
-    Only rows that a Bloom filter of the dropped numbers suspects are shuffled.
+    Only rows that a Bloom filter of the dropped places suspects are shuffled.
     """
-    out = staged(dropped.select(ROW, F.xxhash64(ROW).alias("_hash")), "dropped")
+    out = staged(dropped.select(*PLACE, F.xxhash64(*PLACE).alias("_hash")), "dropped")
     slots = slot_count(out.count())
-    marked = probe_blocks(rows.withColumn("_hash", F.xxhash64(ROW)), "_hash", blocked_filter(out, "_hash", slots), slots, "_maybe")
-    stay = marked.where(~F.col("_maybe")).unionByName(marked.where("_maybe").join(out.select(ROW), ROW, "left_anti"))
+    marked = probe_blocks(rows.withColumn("_hash", F.xxhash64(*PLACE)), "_hash", blocked_filter(out, "_hash", slots), slots, "_maybe")
+    stay = marked.where(~F.col("_maybe")).unionByName(marked.where("_maybe").join(out.select(*PLACE), list(PLACE), "left_anti"))
     return stay.select("doc.*")

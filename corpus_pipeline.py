@@ -15,30 +15,30 @@ from churnlab.llm.fertility import quality_verdicts
 from churnlab.llm.groups import as_row
 from churnlab.llm.mixing import mixed
 from churnlab.llm.piece_scan import encoded
-from churnlab.llm.rows import ROW, numbered, without
+from churnlab.llm.rows import PLACE, placed, without
 from churnlab.llm.simhash import near_copies
 from churnlab.session import staged
 from churnlab.sources.tables import read_table
 
-IDS = ("doc_id", ROW)
+IDS = ("doc_id", *PLACE)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the word-count rules or lie outside the tokenizer bands of their language."""
-    rows = numbered(docs)
-    return without(rows, quality_verdicts(rows.select("doc.doc_id", "doc.text", "doc.lang", ROW), ids=IDS).where(~F.col("kept")))
+    rows = placed(docs)
+    return without(rows, quality_verdicts(rows.select("doc.doc_id", "doc.text", "doc.lang", *PLACE), ids=IDS).where(~F.col("kept")))
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one of each group of texts that are equal but for white space."""
-    rows = numbered(docs)
-    return without(rows, exact_copies(rows.select("doc.doc_id", "doc.text", "doc.lang", ROW), ids=IDS).where(~F.col("kept")))
+    rows = placed(docs)
+    return without(rows, exact_copies(rows.select("doc.doc_id", "doc.text", "doc.lang", *PLACE), ids=IDS).where(~F.col("kept")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one of each group of documents linked by close SimHash fingerprints."""
-    rows = numbered(docs)
-    return without(rows, near_copies(rows.select("doc.doc_id", "doc.text", "doc.lang", ROW), ids=IDS).where(~F.col("component").eqNullSafe(as_row(*IDS))))
+    rows = placed(docs)
+    return without(rows, near_copies(rows.select("doc.doc_id", "doc.text", "doc.lang", *PLACE), ids=IDS).where(~F.col("component").eqNullSafe(as_row(*IDS))))
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
