@@ -13,11 +13,11 @@ from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.groups import with_group
+from churnlab.llm.groups import values, with_group
 from churnlab.llm.pieces import Pieces, read_model
 from churnlab.session import staged
 
@@ -90,14 +90,16 @@ def fertility(docs: DataFrame, ids: Sequence[str] = ("doc_id",), text: str = "te
     """
     proto = read_model(model)
 
-    @F.pandas_udf(f"peers string, {SCHEMA}")
-    def measured(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(f"peers string, {SCHEMA}")
+    def measured(texts: pa.Array, langs: pa.Array) -> pa.Array:
         pieces, rows = Pieces.load(proto), []
-        for t, tongue in zip(texts, langs):
-            values = measure(t, pieces)
+        for t, tongue in zip(values(texts), values(langs)):
+            found = measure(t, pieces)
             peers = tongue.strip() if isinstance(tongue, str) and tongue.strip() else f"script {script(t)}"
-            rows.append((f"{peers}/{values[0].bit_length()}", *values))
-        return pd.DataFrame(rows, columns=["peers", *COUNTS, *MEASURES])
+            rows.append((f"{peers}/{found[0].bit_length()}", *found))
+        kinds = [pa.string(), *[pa.int64()] * len(COUNTS), *[pa.float64()] * len(MEASURES)]
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["peers", *COUNTS, *MEASURES])
 
     return docs.select(*ids, measured(F.col(text), F.col(lang)).alias("_m")).select(*ids, "_m.*")
 

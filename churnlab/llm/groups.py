@@ -1,7 +1,10 @@
-"""Giving rows the result of their group when a single group may hold a large share of all rows."""
+"""Rows and groups: reading a batch row by row, and giving rows the result of a group that may hold a large share of them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str, total: i
     return at_hot.unionByName(others.join(groups.where(~large), key, "left"))
 
 
+def values(column: pa.Array) -> Iterator:
+    """The values of an Arrow column one at a time, so that a batch of texts is not held twice."""
+    return (value.as_py() for value in column)
+
+
 def as_row(*columns: str) -> Column:
     """The columns as one comparable value."""
     return F.struct(*[F.col(c) for c in columns])

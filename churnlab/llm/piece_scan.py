@@ -21,9 +21,11 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.llm.groups import values
 from churnlab.llm.pieces import SPACE, Pieces, read_model
 from churnlab.session import staged
 
@@ -121,6 +123,12 @@ def _fixed(of_text: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_row": of_text["_row"], "k": of_text["k"], "states": [[*a, *b] for a, b in zip(best, best[1:])]})
 
 
+def id_lists(ids: list[np.ndarray]) -> pa.Array:
+    """The ids of several texts as one Arrow column."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
+
+
 def encode_giants(texts: DataFrame, proto: bytes, chunk: int = CHUNK) -> DataFrame:
     """``_row`` and ``ids`` for texts (``_row``, ``_whole``) that are cut into chunks."""
 
@@ -129,14 +137,14 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int = CHUNK) -> DataFra
         pieces = Pieces.load(proto)
         return pd.Series([transfers(*x, pieces) for x in zip(parts, before, after)])
 
-    @F.pandas_udf("array<int>")
-    def encoded(parts: pd.Series, before: pd.Series, after: pd.Series, at: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encoded(parts: pa.Array, before: pa.Array, after: pa.Array, at: pa.Array) -> pa.Array:
         pieces, out = Pieces.load(proto), []
-        for part, b, a, (back, on, back_next, on_next) in zip(parts, before, after, at):
+        for part, b, a, (back, on, back_next, on_next) in zip(*map(values, (parts, before, after, at))):
             ids = pieces.part(between(part, b, a, (back, on), (back_next, on_next)))
             shared = len(pieces.part(part[b - back : b + on])) if back else 0  # the chunk before has this piece
             out.append(ids[shared:])
-        return pd.Series(out)
+        return id_lists(out)
 
     chunks = texts.mapInPandas(partial(_cut_texts, chunk=chunk, proto=proto), "_row long, k int, part string, before int, after int")
     chunks = staged(chunks.repartition("_row", "k"), "chunks")
@@ -153,10 +161,10 @@ def encoded(docs: DataFrame, model: str | None = None, text: str = "text", out:
     """
     proto = read_model(model)
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def whole(texts: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
-        return pd.Series([pieces.ids(t) for t in texts])
+        return id_lists([pieces.ids(t) for t in values(texts)])
 
     giant = F.coalesce(F.char_length(text), F.lit(0)) > chunk
     short = docs.where(~giant).withColumn(out, whole(F.col(text)))
@@ -170,9 +178,9 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", o
     """All columns of ``rows`` plus ``out``, the text that the ids stand for; empty for null."""
     proto = read_model(model)
 
-    @F.pandas_udf("string")
-    def text_of(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def text_of(lists: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
-        return pd.Series(["" if i is None else pieces.text(i.tolist()) for i in lists], dtype="object")
+        return pa.array([pieces.text(ids or ()) for ids in values(lists)], pa.string())
 
     return rows.withColumn(out, text_of(F.col(ids)))

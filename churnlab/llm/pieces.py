@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
 #: Words a worker keeps, and the longest one worth keeping. The first words met hold the frequent ones.
-KEPT_WORDS, KEPT_CHARS = 300_000, 64
+KEPT_WORDS, KEPT_CHARS = 60_000, 64
 
 _SEGMENT = re.compile(" +[^ ]+| +")
 _LOADED: dict[str, Pieces] = {}

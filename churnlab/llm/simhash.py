@@ -17,12 +17,13 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import components
-from churnlab.llm.groups import as_row, with_group
+from churnlab.llm.groups import as_row, values, with_group
 from churnlab.session import staged
 
 SHINGLE_WORDS = 3
@@ -61,9 +62,9 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, ids: Sequence[str] = ("doc_id",), text: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
     """The id columns and ``fingerprint`` (long) of every row."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t, width) for t in values(texts)], pa.int64())
 
     return docs.select(*ids, simhash(F.col(text)).alias("fingerprint"))
 

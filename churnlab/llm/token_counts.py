@@ -12,13 +12,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.bloom import blocked_filter, probe, probe_blocks, repeated_hashes, slot_count
-from churnlab.llm.groups import with_group
+from churnlab.llm.groups import values, with_group
 from churnlab.llm.pieces import SPACE, Pieces, read_model
 from churnlab.session import staged
 
@@ -52,10 +52,10 @@ def token_counts(docs: DataFrame, model: str | None = None, cache: str | None =
     whole = F.coalesce(F.col(text), F.lit(""))
     digest = F.unhex(F.sha2(F.translate(whole, SPACE, " ").cast("binary"), 256)).alias("digest")
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
-        return pd.Series([len(pieces.ids(t)) for t in texts], dtype="int64")
+        return pa.array([len(pieces.ids(t)) for t in values(texts)], pa.int64())
 
     rows = staged(docs.select(*ids, F.octet_length(whole).cast("long").alias("n_bytes"), digest), "digests")
     total = rows.count()
