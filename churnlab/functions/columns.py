@@ -13,6 +13,17 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
+def exact_sum(amount: Column) -> Column:
+    """Sum of a double column in decimal arithmetic, so that it does not depend on the order of rows; NaN is skipped.
+
+    Amounts are taken to nine decimals. A group with an infinite amount, or one
+    of 19 digits or more, is summed in floating point.
+    """
+    known = nan_to_null(amount)
+    exact = known.try_cast("decimal(28,9)")
+    return F.when(F.count(exact) == F.count(known), F.sum(exact).cast("double")).otherwise(F.sum(known))
+
+
 def clean_number(c: Column) -> Column:
     """NULL, NaN and +-infinity become 0."""
     return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")), F.lit(0.0)).otherwise(c)

@@ -1,7 +1,7 @@
 """Recency, frequency and spend per customer, and activity counts from texts.
 
-Money is summed as whole cents in a long, so totals are exact and do not
-depend on partitioning or row order.
+Money is summed in decimal arithmetic, so totals are exact and do not depend on
+partitioning or row order.
 """
 
 from __future__ import annotations
@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.config import DEFAULT_AS_OF
-from churnlab.functions.columns import nan_to_null
+from churnlab.functions.columns import exact_sum, nan_to_null
 from churnlab.functions.ranking import ranked
 
 RFM_COLUMNS = ("customer_id", "last_purchase", "frequency", "monetary_total", "monetary_avg", "recency_days")
 BASE_COLUMNS = RFM_COLUMNS + ("ticket_volume", "resolution_time_avg", "social_mentions_count")
 
 
-def _cents(amount: Column) -> Column:
-    return F.round(nan_to_null(amount) * F.lit(100.0)).cast("long")
-
-
 def _known(df: DataFrame) -> DataFrame:
     return df.where(F.col("customer_id").isNotNull())
 
@@ -35,18 +31,17 @@ def rfm(purchases: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     Repeated rows count each time; NaN amounts count as missing; nothing after
     ``as_of`` is cut off, so recency can be negative.
     """
-    cents = _cents(F.col("amount"))
     agg = _known(purchases).groupBy("customer_id").agg(
         F.max("date").alias("last_purchase"),
-        F.count(cents).alias("frequency"),
-        F.sum(cents).alias("_cents"),
+        F.count(nan_to_null(F.col("amount"))).alias("frequency"),
+        exact_sum(F.col("amount")).alias("_total"),
     )
     return agg.select(
         "customer_id",
         "last_purchase",
         "frequency",
-        (F.coalesce(F.col("_cents"), F.lit(0)) / F.lit(100.0)).alias("monetary_total"),
-        F.when(F.col("frequency") > 0, F.col("_cents") / (F.col("frequency") * F.lit(100.0))).alias("monetary_avg"),
+        F.coalesce(F.col("_total"), F.lit(0.0)).alias("monetary_total"),
+        F.when(F.col("frequency") > 0, F.col("_total") / F.col("frequency")).alias("monetary_avg"),
         F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase")).alias("recency_days"),
     )
 
@@ -94,12 +89,9 @@ def lapsed_customers(purchases: DataFrame, as_of: str = DEFAULT_AS_OF, quiet_day
 
 def transactions_summary(purchases: DataFrame) -> DataFrame:
     """Total spend and number of priced purchases per customer, for reporting."""
-    cents = _cents(F.col("amount"))
-    agg = _known(purchases).groupBy("customer_id").agg(F.sum(cents).alias("_cents"), F.count(cents).alias("purchases"))
-    return agg.select(
-        "customer_id",
-        (F.coalesce(F.col("_cents"), F.lit(0)) / F.lit(100.0)).alias("total_spend"),
-        "purchases",
+    return _known(purchases).groupBy("customer_id").agg(
+        F.coalesce(exact_sum(F.col("amount")), F.lit(0.0)).alias("total_spend"),
+        F.count(nan_to_null(F.col("amount"))).alias("purchases"),
     )
 
 

@@ -1,14 +1,14 @@
-purchase_cents AS (
+priced_purchases AS (
   SELECT customer_id, date,
-         CAST(round(CASE WHEN isnan(amount) THEN NULL ELSE amount END * 100) AS BIGINT) AS cents
+         CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL(28, 9)) AS spend
   FROM purchases WHERE customer_id IS NOT NULL
 ),
 rfm AS (
-  SELECT customer_id, max(date) AS last_purchase, count(cents) AS frequency,
-         CAST(coalesce(sum(cents), 0) AS DOUBLE) / 100.0 AS monetary_total,
-         CASE WHEN count(cents) > 0 THEN CAST(sum(cents) AS DOUBLE) / (CAST(count(cents) AS DOUBLE) * 100.0) END AS monetary_avg,
+  SELECT customer_id, max(date) AS last_purchase, count(spend) AS frequency,
+         CAST(coalesce(sum(spend), 0) AS DOUBLE) AS monetary_total,
+         CASE WHEN count(spend) > 0 THEN CAST(sum(spend) AS DOUBLE) / CAST(count(spend) AS DOUBLE) END AS monetary_avg,
          CAST(date_diff('day', max(date), DATE '2026-03-01') AS INTEGER) AS recency_days
-  FROM purchase_cents GROUP BY customer_id
+  FROM priced_purchases GROUP BY customer_id
 ),
 ticket_stats AS (
   SELECT customer_id,

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from churnlab.config import DEFAULT_AS_OF
-from churnlab.functions.columns import nan_to_null
+from churnlab.functions.columns import exact_sum, nan_to_null
 from churnlab.operators.sentiment import SCORE_UNIT, TEXT_COLUMNS, keyword_units
 from churnlab.sources.files import parsed_date
 from churnlab.sources.tables import REQUIRED_COLUMNS
 from churnlab.sources.tweets import TICKET_COLUMNS, clean_tweets, tweets_to_tickets
 
 # Bump when the state layout of a stream changes, so old checkpoints are not reused.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_path(path: str) -> str:
@@ -66,17 +66,17 @@ def start_aggregate(agg: DataFrame, changelog: str, checkpoint: str, available_n
 
 # --- running RFM ----------------------------------------------------------
 def rfm_state(purchases: DataFrame) -> DataFrame:
-    """Per-customer running aggregate: last date, priced purchases, spend in whole cents."""
-    cents = F.round(nan_to_null(F.col("amount")) * F.lit(100.0)).cast("long")
+    """Per-customer running aggregate: last date, priced purchases, exact spend."""
     return purchases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max("date").alias("last_purchase"), F.count(cents).alias("frequency"), F.sum(cents).alias("cents"))
+        F.max("date").alias("last_purchase"), F.count(nan_to_null(F.col("amount"))).alias("frequency"),
+        exact_sum(F.col("amount")).alias("total"))
 
 
 def rfm_from_state(state: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return state.select(
         "customer_id", "last_purchase", "frequency",
-        (F.coalesce(F.col("cents"), F.lit(0)) / F.lit(100.0)).alias("monetary_total"),
-        F.when(F.col("frequency") > 0, F.col("cents") / (F.col("frequency") * F.lit(100.0))).alias("monetary_avg"),
+        F.coalesce(F.col("total"), F.lit(0.0)).alias("monetary_total"),
+        F.when(F.col("frequency") > 0, F.col("total") / F.col("frequency")).alias("monetary_avg"),
         F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase")).alias("recency_days"),
     )
 
@@ -90,7 +90,7 @@ def rfm_stream(spark: SparkSession, purchases_path: str, out_dir: str, checkpoin
     """
     state = rfm_state(read_stream(spark, purchases_path, files_per_batch=files_per_batch))
     run_to_end(start_aggregate(state, f"{out_dir}/changelog", checkpoint))
-    current = latest_per_key(spark, f"{out_dir}/changelog", "customer_id", ["last_purchase", "frequency", "cents"])
+    current = latest_per_key(spark, f"{out_dir}/changelog", "customer_id", ["last_purchase", "frequency", "total"])
     return rfm_from_state(current, as_of)
 
 
