@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.sources import files as FI
-from churnlab.sources.generate import generate_dataset
+from churnlab.plans import jobs
+from churnlab.sources.generate import generate_dataset, patterns
+from churnlab.sources.tables import load_event_tables
 
 
 def _write(spark, rows, schema, path):
@@ -54,13 +56,19 @@ def test_csv_round_trip(spark, tmp_path):
     assert got[0]["text"] == "fast, really\nfast" and got[1]["text"] is None
 
 
-def test_generator_is_seeded_and_partition_free(spark):
-    a = generate_dataset(spark, 60, seed=7)
-    b = generate_dataset(spark, 60, seed=7)
+def test_generator_is_seeded_and_partition_free(spark, sf001):
+    known = patterns(load_event_tables(spark, sf001), seed=7)
+    a, b, other = (generate_dataset(spark, known, 60, seed) for seed in (7, 7, 8))
+
     def key(df):
-        return sorted(tuple(r) for r in df.collect())
+        return sorted(map(str, df.collect()))
+
+    for table in ("purchases", "support_tickets", "social_mentions"):
+        assert key(getattr(a, table)) == key(getattr(b, table).repartition(3)) != key(getattr(other, table))
+        counts = getattr(a, table).groupBy("customer_id").count().agg(F.min("count"), F.max("count")).first()
+        assert (3 if table == "purchases" else 1) <= counts[0] and counts[1] <= (20 if table == "purchases" else 8)
+
 
-    assert key(a.purchases) == key(b.purchases.repartition(3))
-    counts = a.purchases.groupBy("customer_id").count().agg(F.min("count"), F.max("count")).first()
-    assert counts[0] >= 3 and counts[1] <= 20
-    assert a.support_tickets.where(~F.col("resolution_time_hours").between(2, 96)).count() == 0
+def test_synthetic_tables_are_written(spark, sf001):
+    rows = {r["table"]: r for r in jobs.synthetic_event_tables(spark, sf001, n=50).collect()}
+    assert rows["purchases"]["customers"] == 50 and 150 <= rows["purchases"]["rows"] <= 1000
