@@ -6,13 +6,16 @@ stage tables use the zone of that input (see :mod:`churnlab.session`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.config import DEFAULT_AS_OF
+from churnlab.config import DEFAULT_AS_OF, RetentionConfig
 from churnlab.operators import features as FE
 from churnlab.operators import rfm as R
 from churnlab.operators import sentiment as S
+from churnlab.operators.measures import NO_SLICERS, Slicers
 from churnlab.plans.batch import MODEL, STANDIN, RetentionRun
 from churnlab.session import materialize, run_zone, zone_for
 from churnlab.sources.tables import EVENT_TABLES, load_event_tables, read_table
@@ -38,8 +41,8 @@ def mention_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.mention_counts(read_table(spark, source_dir, "social_mentions"))
 
 
-def rfm_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention_run(spark, source_dir).rfm_base
+def rfm_base(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return retention_run(spark, source_dir, config=RetentionConfig(as_of=as_of)).rfm_base
 
 
 def lapsed_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -93,8 +96,8 @@ def churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return FE.churn_rate(FE.join_sentiment(run.rfm_base, run.sentiment))
 
 
-def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention_run(spark, source_dir).features_table()
+def churn_features(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return retention_run(spark, source_dir, config=RetentionConfig(as_of=as_of)).features_table()
 
 
 # --- health, value, actions -----------------------------------------------
@@ -213,24 +216,20 @@ def approx_clv_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- BI measures ----------------------------------------------------------
-def _mart(spark, source_dir):
+def customer_mart(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     from churnlab.operators.measures import customer_mart as mart
 
-    return mart(_actions(spark, source_dir))
-
-
-def customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _mart(spark, source_dir)
+    return mart(_actions(spark, source_dir), slicers)
 
 
 def _measure(name):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+    def job(spark: SparkSession, source_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
         from churnlab.operators import measures as M
 
-        return getattr(M, name)(_mart(spark, source_dir))
+        return getattr(M, name)(customer_mart(spark, source_dir, slicers))
 
     job.__name__ = name
-    job.__doc__ = f"The {name.replace('_', ' ')} measure over the unfiltered customer mart."
+    job.__doc__ = f"The {name.replace('_', ' ')} measure over the customer mart, all of it unless ``slicers`` filter it."
     return job
 
 
@@ -389,11 +388,10 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retention_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw events -> features -> models -> health -> value -> actions -> scenarios -> mart; then the checks.
-
-    Returns the quality report of the published mart.
-    """
-    return quality_checks(spark, source_dir)
+    """Raw events -> features -> models -> health -> value -> actions -> scenarios -> mart; rows of every stage's table."""
+    run = retention_run(spark, source_dir, MODEL)
+    published = _publish(run)
+    return _row_counts({**{t: getattr(run.events, t) for t in EVENT_TABLES}, "rfm_base": run.rfm_base, "sentiment": run.sentiment}).unionByName(published)
 
 
 def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,23 +408,48 @@ def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks(spark, f"{base}/mart", {t: getattr(events, t) for t in EVENT_TABLES})
 
 
-def synthetic_event_tables(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Generate as many synthetic customers as purchases has distinct ids; write and count the three tables."""
-    from churnlab.sources.generate import generate_dataset
-
-    n = read_table(spark, source_dir, "purchases").where(F.col("customer_id").isNotNull()) \
-        .select("customer_id").distinct().count()
-    events = generate_dataset(spark, n, seed)
-    base = run_zone(spark, source_dir, "synthetic")
-    parts = []
-    for t in EVENT_TABLES:
-        written = materialize(getattr(events, t), f"{base}/{t}")
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows"),
-                                 F.count_distinct("customer_id").alias("customers")).select(F.lit(t).alias("table"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _synthetic_events(spark, source_dir, base, n, seed):
+    """Written synthetic tables of ``n`` customers (default: as many as bought anything, but at least 800)."""
+    from churnlab.sources.generate import generate_dataset, patterns
+    from churnlab.sources.tables import EventTables
+
+    given = load_event_tables(spark, source_dir)
+    n = n or max(800, given.purchases.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().count())
+    events = generate_dataset(spark, patterns(given, seed), n, seed)
+    return EventTables(*(materialize(getattr(events, t), f"{base}/raw/{t}") for t in EVENT_TABLES))
+
+
+def _row_counts(tables: dict[str, DataFrame], *more) -> DataFrame:
+    counts = [df.agg(F.count(F.lit(1)).alias("rows"), *more).select(F.lit(name).alias("table"), "*") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def synthetic_event_tables(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Write synthetic event tables that follow the given ones; rows and customers of each."""
+    events = _synthetic_events(spark, source_dir, run_zone(spark, source_dir, "synthetic"), n, seed)
+    return _row_counts({t: getattr(events, t) for t in EVENT_TABLES}, F.count_distinct("customer_id").alias("customers"))
+
+
+def synthetic_retention_run(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Generate synthetic events, run the whole batch on them alone, check it; rows of every table written."""
+    from churnlab.plans.mart import quality_checks as checks
+
+    base = run_zone(spark, source_dir, "synthetic_run")
+    events = _synthetic_events(spark, source_dir, base, n, seed)
+    raw = {t: getattr(events, t) for t in EVENT_TABLES}
+    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "synthetic_models"))
+    published = _publish(run)
+    broken = [r["rule"] for r in checks(spark, f"{base}/mart", raw).where(~F.col("passed")).collect()]
+    if broken:
+        raise ValueError(f"the published tables break the rules {broken}")
+    return _row_counts(raw).unionByName(published)
+
+
+def tweet_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each customer tweet waited for its first support reply."""
+    from churnlab.sources.tweets import response_times
+
+    return response_times(clean_tweets(spark, source_dir))
 
 
 # --- streams --------------------------------------------------------------

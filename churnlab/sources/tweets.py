@@ -24,27 +24,42 @@ TWEET_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 WEEKDAY_PREFIX = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 
 
-def tweet_scan(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
-    """Read the dump (Parquet or CSV with a header). ``max_rows`` keeps the lowest tweet ids."""
+def tweet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read the dump (Parquet or CSV with a header)."""
     if path.endswith(".csv"):
         df = spark.read.csv(path, header=True, multiLine=True, escape='"')
         df = df.withColumn("tweet_id", F.col("tweet_id").cast("long")).withColumn(
             "in_response_to_tweet_id", F.col("in_response_to_tweet_id").cast("long"))
     else:
         df = spark.read.parquet(path)
-    df = df.select(*[c for c in TWEET_COLUMNS if c in df.columns])
-    if max_rows is not None:
-        df = df.orderBy("tweet_id").limit(max_rows)
-    return df
+    return df.select(*[c for c in TWEET_COLUMNS if c in df.columns])
 
 
 def parse_tweet_time(s: Column) -> Column:
     """Twitter 'Tue Oct 31 22:10:47 +0000 2025' text -> timestamp (offset honoured); NULL if unparsable."""
-    body = F.substring(s, 5, 1 << 16)
+    body = F.substr(s, F.lit(5))
     parsed = F.try_to_timestamp(body, F.lit(TWEET_TIME_PATTERN))
     return F.when(s.rlike(WEEKDAY_PREFIX), parsed)
 
 
+def response_times(clean: DataFrame) -> DataFrame:
+    """Every inbound tweet with its first support reply and the hours until then; nulls where there is none.
+
+    A reply is an outbound tweet that answers this one and is not earlier. The
+    first is the earliest, ties to the lowest id. Replies are reduced to one
+    per answered tweet before the join.
+    """
+    asked = clean.where("inbound").select("tweet_id", "author_id", "created_at")
+    answers = clean.where(~F.col("inbound") & F.col("in_response_to_tweet_id").isNotNull()).select(
+        F.col("in_response_to_tweet_id").alias("tweet_id"), F.struct(F.col("created_at").alias("at"), F.col("tweet_id").alias("id"), F.col("author_id").alias("by")).alias("reply"))
+    timed = answers.join(asked.select("tweet_id", F.col("created_at").alias("_asked")), "tweet_id").where("reply.at >= _asked")
+    first = timed.groupBy("tweet_id").agg(F.min("reply").alias("reply"))
+    hours = (F.unix_micros("reply.at") - F.unix_micros("created_at")) / F.lit(3.6e9)
+    return asked.join(first, "tweet_id", "left").select(
+        "tweet_id", F.concat(F.lit("TW-"), "author_id").alias("customer_id"), "created_at", F.col("reply.id").alias("reply_tweet_id"),
+        F.col("reply.by").alias("support_account"), hours.alias("response_hours"))
+
+
 def strip_text(s: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
@@ -133,10 +148,10 @@ def proxy_transactions(activity: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
-def adapt_tweets(spark: SparkSession, source: str, raw_zone: str, seed: int = 42, max_rows: int | None = None) -> DataFrame:
+def adapt_tweets(spark: SparkSession, source: str, raw_zone: str, seed: int = 42) -> DataFrame:
     """Clean the dump once, write the three raw event tables under ``raw_zone``, report row counts."""
     try:
-        tweets = tweet_scan(spark, source, max_rows)
+        tweets = tweet_scan(spark, source)
         tweets.schema  # resolves the path
     except Exception as exc:
         raise FileNotFoundError(f"tweet source not found or unreadable: {source}") from exc
