@@ -104,9 +104,9 @@ class FittedModel:
         return [0.0] * len(MODEL_FEATURES)
 
 
-def training_partitions(spark, n_rows: int, rows_per_partition: int = 50_000, cap: int = 8192) -> int:
+def training_partitions(spark, n_rows: int, rows_per_partition: int = 50_000) -> int:
     """Partitions for a training set: every core busy on small sets, more partitions as rows grow."""
-    return max(spark.sparkContext.defaultParallelism, min(cap, n_rows // rows_per_partition + 1))
+    return max(spark.sparkContext.defaultParallelism, n_rows // rows_per_partition + 1)
 
 
 def fit_logistic(train: DataFrame, max_iter: int = 1200, c: float = 1.0) -> FittedModel:

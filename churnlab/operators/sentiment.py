@@ -8,18 +8,16 @@ of those multiples and divided once, so a mean that sits on a rule threshold
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
-
-import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.config import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS
 from churnlab.functions.stats import lit, scalars, spread
 
-log = logging.getLogger(__name__)
-
 TEXT_COLUMNS = ("customer_id", "date", "text")
 SENTIMENT_COLUMNS = ("sentiment_mean", "sentiment_min", "sentiment_max", "sentiment_recent_mean", "sentiment_trend")
 SCORE_UNIT = 2520  # least common multiple of 1..10
@@ -107,93 +105,40 @@ def customer_sentiment(texts: DataFrame, units: Column | None = None, days: int
 
 
 # --- classifier scoring -------------------------------------------------------
+#: Labelled texts a classifier is fitted on at most, and the buckets its words are hashed to.
+FIT_TEXTS, WORD_BUCKETS = 20_000, 1 << 14
 
-Scorer = Callable[[list], tuple]
-"""A loaded classifier: texts -> (labels, confidences), both sequences."""
 
+def fit_text_classifier(labelled: DataFrame, seed: int = 42, at_most: int = FIT_TEXTS) -> PipelineModel:
+    """A word-count classifier for ``text`` and ``label`` (1 positive, 0 negative), fitted on ``at_most`` rows drawn by hash."""
+    sample = labelled.where(F.col("text").isNotNull()).orderBy(F.xxhash64(F.lit(seed), "text", "label"), "text").limit(at_most)
+    steps = [
+        RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\p{L}]+"),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS),
+        LogisticRegression(featuresCol="_counts", labelCol="label", probabilityCol="_p", rawPredictionCol="_margin", predictionCol="_class", regParam=0.01),
+    ]
+    return Pipeline(stages=steps).fit(sample)
 
-def signed_confidence(labels: pd.Series, confidences: pd.Series) -> pd.Series:
-    """+confidence for labels containing POS (any case), else -confidence; clamped to [-1, 1]."""
-    sign = labels.astype(str).str.upper().str.contains("POS").map({True: 1.0, False: -1.0})
-    return (sign * confidences.astype(float)).clip(-1.0, 1.0)
 
+def keyword_labels(texts: DataFrame) -> DataFrame:
+    """Texts whose keywords lean one way, with that as their ``label``."""
+    scored = keyword_sentiment(texts).where("sentiment_score <> 0")
+    return scored.select("text", (F.col("sentiment_score") > 0).cast("double").alias("label"))
 
-def model_scores(texts: DataFrame, load_model: Callable[[], Scorer], batch_size: int = 256) -> DataFrame:
-    """Score texts with a classifier in Arrow batches; one model per Python worker.
 
-    ``load_model`` runs on the executors and returns a :data:`Scorer`. NULL
-    texts score 0.
-    """
+def score_texts(texts: DataFrame, classifier: PipelineModel | None = None) -> tuple[DataFrame, str]:
+    """Score texts with the classifier if there is one, else with keywords; returns (rows, engine).
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_model()
-        for s in batches:
-            out = pd.Series(0.0, index=s.index)
-            mask = s.notna()
-            if mask.any():
-                vals = s[mask].tolist()
-                labels, confs = [], []
-                for i in range(0, len(vals), batch_size):
-                    lab, conf = model(vals[i : i + batch_size])
-                    labels.extend(lab)
-                    confs.extend(conf)
-                out[mask] = signed_confidence(pd.Series(labels), pd.Series(confs)).to_numpy()
-            yield out
-
-    return texts.withColumn("sentiment_score", score(F.col("text")))
-
-
-def score_texts(texts: DataFrame, load_model: Callable[[], Scorer] | None = None) -> tuple[DataFrame, str]:
-    """Score texts with the classifier when it loads, else with keywords; returns (rows, engine).
-
-    The choice is made once, on the driver, so one table never mixes engines.
+    Classifier scores are its confidence, negative for texts it finds negative;
+    NULL texts score 0.
     """
-    if load_model is not None:
-        try:
-            probe = load_model()
-            probe(["probe"])
-        except Exception as exc:  # the model is optional: any load failure selects keywords
-            log.warning("sentiment classifier unavailable (%s); using keyword scoring", exc)
-        else:
-            return model_scores(texts, load_model), "classifier"
-    return keyword_sentiment(texts), "keyword"
-
-
-def onnx_loader(model_dir: str, max_length: int = 512) -> Callable[[], Scorer]:
-    """Loader for a binary sentiment classifier exported to ONNX.
-
-    ``model_dir`` holds ``model.onnx`` (inputs input_ids and attention_mask,
-    output logits [negative, positive]) and a Hugging Face ``tokenizer.json``.
-    Inputs are truncated to ``max_length`` tokens, as the classifier requires.
-    """
-
-    def load() -> Scorer:
-        import numpy as np
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
-        tok.enable_truncation(max_length)
-        tok.enable_padding()
-        sess = ort.InferenceSession(f"{model_dir}/model.onnx", providers=["CPUExecutionProvider"])
-        names = {i.name for i in sess.get_inputs()}
-
-        def run(texts: list) -> tuple:
-            enc = tok.encode_batch([str(t) for t in texts])
-            feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64)}
-            if "attention_mask" in names:
-                feed["attention_mask"] = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            logits = sess.run(None, feed)[0]
-            z = np.exp(logits - logits.max(axis=1, keepdims=True))
-            prob = z / z.sum(axis=1, keepdims=True)
-            idx = prob.argmax(axis=1)
-            labels = np.where(idx == 1, "POSITIVE", "NEGATIVE")
-            return labels.tolist(), prob.max(axis=1).tolist()
-
-        return run
-
-    return load
+    if classifier is None:
+        return keyword_sentiment(texts), "keyword"
+    p = vector_to_array("_p")[1]
+    scored = classifier.transform(texts.withColumn("_known", F.col("text").isNotNull()).fillna("", ["text"]))
+    score = F.when(~F.col("_known"), F.lit(0.0)).when(p >= 0.5, p).otherwise(p - 1)
+    text = F.when(F.col("_known"), F.col("text"))
+    return scored.select(*[text.alias(c) if c == "text" else c for c in texts.columns], score.alias("sentiment_score")), "classifier"
 
 
 def customer_sentiment_from_scores(scored: DataFrame, days: int = RECENT_DAYS) -> DataFrame:

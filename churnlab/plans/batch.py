@@ -11,9 +11,9 @@ joins back to the features.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +37,8 @@ class RetentionRun:
     """One batch over a set of event tables.
 
     ``probabilities`` is ``"standin"`` (closed-form churn probability) or
-    ``"model"`` (the best fitted churn model). ``load_model`` optionally
-    loads a sentiment classifier; keyword scoring is used otherwise.
+    ``"model"`` (the best fitted churn model). ``classifier`` optionally scores
+    the texts; keyword scoring is used otherwise.
     """
 
     def __init__(
@@ -48,7 +48,7 @@ class RetentionRun:
         zone: str,
         config: RetentionConfig = RetentionConfig(),
         probabilities: str = STANDIN,
-        load_model: Callable | None = None,
+        classifier: PipelineModel | None = None,
         model_store: str | None = None,
     ):
         self.spark = spark
@@ -56,7 +56,7 @@ class RetentionRun:
         self.zone = zone.rstrip("/")
         self.config = config
         self.probabilities = probabilities
-        self.load_model = load_model
+        self.classifier = classifier
         self.model_store = model_store
         self.report: dict = {}
 
@@ -76,7 +76,7 @@ class RetentionRun:
     @cached_property
     def sentiment(self) -> DataFrame:
         texts = S.require_rows(self.texts, "ticket or mention")
-        scored, engine = S.score_texts(texts, self.load_model)
+        scored, engine = S.score_texts(texts, self.classifier)
         self.report["sentiment_engine"] = engine
         log.info("sentiment scored by the %s engine", engine)
         if engine == "keyword":

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,14 +81,16 @@ def customer_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Classifier scores when ``spark.churnlab.sentimentModel`` names an ONNX model folder, else keyword scores.
+    """Score all texts with a text classifier.
 
-    The ``engine`` column says which one ran.
+    ``spark.churnlab.sentimentModel`` may name a saved pipeline of
+    :func:`churnlab.operators.sentiment.fit_text_classifier`. Without it, one is
+    fitted on the texts whose keywords lean one way and judges the others too.
     """
-    model_dir = spark.conf.get("spark.churnlab.sentimentModel", None)
-    loader = S.onnx_loader(model_dir) if model_dir else None
-    scored, engine = S.score_texts(_texts(spark, source_dir), loader)
-    return scored.withColumn("engine", F.lit(engine))
+    texts = _texts(spark, source_dir)
+    saved = spark.conf.get("spark.churnlab.sentimentModel", None)
+    classifier = PipelineModel.load(saved) if saved else S.fit_text_classifier(S.keyword_labels(texts))
+    return S.score_texts(texts, classifier)[0]
 
 
 # --- features -------------------------------------------------------------

@@ -1,55 +1,43 @@
-"""Classifier scoring through Arrow batches with a stand-in scorer, and the keyword fallback."""
+"""Classifier scoring of texts, and keyword scoring without a classifier. All texts are made up for the tests."""
 
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from churnlab.operators import sentiment as S
+from churnlab.plans import jobs
 
 
-def stand_in_loader():
-    """A made-up classifier: POSITIVE with confidence 0.9 when the text says 'good', else NEGATIVE 0.6."""
-
-    def score(texts):
-        labels = ["POSITIVE" if "good" in t.lower() else "NEGATIVE" for t in texts]
-        return labels, [0.9 if lab == "POSITIVE" else 0.6 for lab in labels]
-
-    return score
-
-
-def broken_loader():
-    raise OSError("model files are missing")
+@pytest.fixture(scope="module")
+def classifier(spark):
+    rows = [("good kind service", 1.0), ("kind and good", 1.0), ("bad rude answer", 0.0), ("rude, bad", 0.0), (None, 1.0)] * 5
+    return S.fit_text_classifier(spark.createDataFrame(rows, "text string, label double"))
 
 
 @pytest.fixture(scope="module")
 def texts(spark):
-    rows = [("a", dt.date(2026, 1, 1), "Good service"), ("a", dt.date(2026, 1, 2), "bad"),
-            ("b", dt.date(2026, 1, 3), None), ("b", dt.date(2026, 1, 4), "GOOD")]
+    rows = [("a", dt.date(2026, 1, 1), "Good service"), ("a", dt.date(2026, 1, 2), "rude"), ("b", dt.date(2026, 1, 3), None), ("b", dt.date(2026, 1, 4), "KIND")]
     return spark.createDataFrame(rows, "customer_id string, date date, text string").repartition(3)
 
 
-def test_classifier_scores(texts):
-    scored, engine = S.score_texts(texts, stand_in_loader)
-    assert engine == "classifier"
-    got = sorted((r["date"], r["sentiment_score"]) for r in scored.collect())
-    assert [s for _, s in got] == pytest.approx([0.9, -0.6, 0.0, 0.9])
-
-
-def test_fallback_to_keywords(texts):
-    scored, engine = S.score_texts(texts, broken_loader)
-    assert engine == "keyword"
-    assert "sentiment_score" in scored.columns
-
+def test_classifier_scores_and_customer_stats(texts, classifier, tmp_path):
+    classifier.save(str(tmp_path / "model"))
+    scored, engine = S.score_texts(texts, PipelineModel.load(str(tmp_path / "model")))
+    got = [(r.text, r.sentiment_score) for r in sorted(scored.collect(), key=lambda r: r.date)]
+    assert engine == "classifier" and [t for t, _ in got] == ["Good service", "rude", None, "KIND"]
+    assert got[0][1] >= 0.5 and got[1][1] <= -0.5 and got[2][1] == 0 and got[3][1] >= 0.5
+    stats = {r.customer_id: r for r in S.customer_sentiment_from_scores(scored).collect()}
+    assert stats["a"].sentiment_mean == pytest.approx((got[0][1] + got[1][1]) / 2)
 
-def test_customer_stats_from_classifier_scores(texts):
-    scored, _ = S.score_texts(texts, stand_in_loader)
-    rows = {r["customer_id"]: r for r in S.customer_sentiment_from_scores(scored).collect()}
-    assert rows["a"]["sentiment_mean"] == pytest.approx(0.15)
-    assert rows["b"]["sentiment_max"] == pytest.approx(0.9)
 
+def test_keywords_without_a_classifier(texts):
+    scored, engine = S.score_texts(texts)
+    assert engine == "keyword" and "sentiment_score" in scored.columns
 
-def test_signed_confidence_clamps():
-    import pandas as pd
 
-    out = S.signed_confidence(pd.Series(["pos", "NEG", "Positive"]), pd.Series([1.5, 0.2, 0.7]))
-    assert list(out) == [1.0, -0.2, 0.7]
+def test_job_agrees_with_clear_keywords(spark, sf001):
+    scored = jobs.model_sentiment(spark, sf001)
+    both = S.keyword_sentiment(scored.select("customer_id", "date", "text", scored.sentiment_score.alias("by_model"))).where("sentiment_score <> 0")
+    rows = both.select("by_model", "sentiment_score").collect()
+    assert sum((r.by_model > 0) == (r.sentiment_score > 0) for r in rows) >= 0.9 * len(rows)
