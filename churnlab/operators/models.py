@@ -7,6 +7,8 @@ binned curve of ``BinaryClassificationEvaluator``.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +31,8 @@ from churnlab.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
+#: Labelled customers a candidate is fitted on at most (about), drawn by a hash of the customer.
+FIT_ROWS = 200_000
 CANDIDATES = ("logistic_regression", "random_forest", "boosted_trees")
 
 
@@ -123,26 +127,14 @@ def fit_logistic(train: DataFrame, max_iter: int = 1200, c: float = 1.0) -> Fitt
     return FittedModel("logistic_regression", Pipeline(stages=stages).fit(data))
 
 
-def _heap_mb(spark) -> int:
-    """Configured heap of the processes that run tasks (the driver in local mode), in MiB."""
-    local = spark.sparkContext.master.startswith("local")
-    text = spark.conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g") or "1g"
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    t = text.strip().lower().rstrip("b")
-    return int(float(t[:-1]) * units[t[-1]]) if t[-1] in units else int(t) // (1024 * 1024)
-
-
 def fit_forest(train: DataFrame, trees: int = 250, seed: int = 42, max_depth: int = 30, max_bins: int = 64,
-               node_memory_mb: int | None = None) -> FittedModel:
+               node_memory_mb: int = 512) -> FittedModel:
     """Random forest, sqrt(features) per split, grown to the deepest depth MLlib allows.
 
     Deep trees have many open nodes per level: a larger node-statistics budget
-    (by default a quarter of the task heap, at most 1 GiB) means fewer passes
-    over the data, and cached node ids spare re-walking the trees for every row
+    means fewer passes over the data, and cached node ids spare re-walking the trees for every row
     at every level.
     """
-    if node_memory_mb is None:
-        node_memory_mb = max(256, min(1024, _heap_mb(train.sparkSession) // 4))
     rf = RandomForestClassifier(featuresCol="features_vec", labelCol="churned", numTrees=trees, maxDepth=max_depth,
                                 featureSubsetStrategy="sqrt", seed=seed, maxBins=max_bins, minInstancesPerNode=1,
                                 maxMemoryInMB=node_memory_mb, cacheNodeIds=True, checkpointInterval=10)
@@ -234,12 +226,19 @@ def fit_candidate(name: str, features: DataFrame, split: DataFrame, seed: int =
     cols = ["customer_id", "churned", *MODEL_FEATURES]
     train = _labelled(features.select(*cols), split, "train")
     test = _labelled(features.select(*cols), split, "test")
+    train = train.where(draw(seed, "fit", F.col("customer_id")) * train.count() < FIT_ROWS)
     fitter = FITTERS[name]
     model = fitter(train, seed=seed) if name != "logistic_regression" else fitter(train)
     scores = model.probability(test).select("customer_id", "churned", "churn_probability")
     return model, scores
 
 
+def parameters_key(seed: int, candidates) -> str:
+    """Short key of everything but the data that a fit depends on."""
+    settings = [seed, FIT_ROWS, *(f"{c}{inspect.signature(FITTERS[c])}" for c in candidates)]
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:12]
+
+
 def features_fingerprint(features: DataFrame) -> str:
     """Content key of a feature table: row count and an order-free sum of row hashes."""
     cols = ["customer_id", "churned", *MODEL_FEATURES]
@@ -317,13 +316,13 @@ def train_churn_models(features: DataFrame, seed: int = 42, candidates=CANDIDATE
 
     With ``store``, the split, fitted pipelines, test scores and metrics are
     saved under ``store/<fingerprint of the features>``; a later call on a
-    feature table with the same content and seed loads them instead of
-    refitting.
+    feature table with the same content, seed and parameters loads them instead
+    of refitting.
     """
     spark = features.sparkSession
     if store is None:
         return _fit_all(features, seed, candidates)
-    key = f"{store.rstrip('/')}/{features_fingerprint(features)}-seed{seed}"
+    key = f"{store.rstrip('/')}/{features_fingerprint(features)}-{parameters_key(seed, candidates)}"
     found = _stored_version(spark, key)
     if found is None:
         # A new version folder each time; its metrics table is written last and marks it complete.

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.sources.tweets import response_times
 from churnlab.sources import tweets as T
 
 SCHEMA = ("tweet_id long, author_id string, inbound string, created_at string, text string, "
@@ -79,3 +80,13 @@ def test_adapt_tweets_counts(spark, odd, tmp_path):
 def test_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         T.adapt_tweets(spark, str(tmp_path / "absent.parquet"), str(tmp_path / "raw"))
+
+
+def test_response_times_take_the_first_later_reply(spark):
+    """Tweets made up for the test: 1 has two replies and an earlier one, 2 only a follow-up by its author, 3 none."""
+    rows = [(1, "7", True, 10, None), (2, "8", True, 10, None), (3, "9", True, 10, None), (4, "help", False, 12, 1), (5, "help", False, 11, 1),
+            (6, "help", False, 9, 1), (7, "8", True, 13, 2), (8, "help", False, 11, 1), (9, "help", False, 12, 99)]
+    clean = spark.createDataFrame(rows, "tweet_id long, author_id string, inbound boolean, hour int, in_response_to_tweet_id long")
+    clean = clean.selectExpr("*", "make_timestamp(2026, 1, 1, hour, 30, 0) AS created_at")
+    got = {r.tweet_id: (r.customer_id, r.reply_tweet_id, r.support_account, r.response_hours) for r in response_times(clean).collect()}
+    assert got == {1: ("TW-7", 5, "help", 1.0), 2: ("TW-8", None, None, None), 3: ("TW-9", None, None, None), 7: ("TW-8", None, None, None)}
