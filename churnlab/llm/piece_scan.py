@@ -181,6 +181,7 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", o
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
-        return pa.array([pieces.text(row.values.to_numpy().tolist() if row.is_valid else ()) for row in lists], pa.string())
+        return pa.array([pieces.text(row.values.to_numpy().tolist()) for row in lists], pa.string())
 
-    return rows.withColumn(out, text_of(F.col(ids)))
+    # Decoding straight after encoding would put both in one call and encode every text twice.
+    return rows.withColumn(out, text_of(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
