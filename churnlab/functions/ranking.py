@@ -9,6 +9,7 @@ data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,46 +71,40 @@ def ranked(
     return joined.select(*out_cols)
 
 
-SMALL_DISTINCT = 1_000_000
+def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float]) -> DataFrame:
+    """One-row DataFrame of exact quantiles of ``value``, see :func:`exact_quantiles_of`."""
+    return exact_quantiles_of(df, [(value, quantiles)])
 
 
-def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float],
-                    small_distinct: int = SMALL_DISTINCT) -> DataFrame:
-    """One-row DataFrame of exact quantiles of ``value`` (NULLs skipped).
+def exact_quantiles_of(df: DataFrame, measures: Sequence[tuple[Column, Mapping[str, float]]]) -> DataFrame:
+    """One-row DataFrame of exact quantiles of several measures, from one pass over ``df`` (NULLs skipped).
 
     Each quantile q is interpolated linearly at position q (n - 1) of the
     sorted values, as numpy, pandas and DuckDB's ``quantile_cont`` do. Ties are
-    first collapsed into (value, count) pairs, so a value held by a third of
-    all rows costs one row. When at most ``small_distinct`` distinct values
-    remain (counted first), Spark's exact ``percentile`` with frequencies
-    takes them in one bounded buffer; beyond that the distinct values are
-    ranked with :func:`ranked` and the two neighbours of each position picked.
-    NULL when there are no values.
+    first collapsed into (measure, value, count) rows, so a value held by a
+    third of all rows costs one row. Those are ranked with :func:`ranked` and
+    the two neighbours of each position picked. NULL for a measure without
+    values.
     """
-    counts = (
-        df.select(value.alias("_q_v"))
-        .where(F.col("_q_v").isNotNull())
-        .groupBy("_q_v")
-        .agg(F.count(F.lit(1)).alias("_q_n"))
-    )
-    if counts.count() <= small_distinct:
-        return counts.agg(*[
-            F.percentile(F.col("_q_v"), float(q), F.col("_q_n")).cast("double").alias(name)
-            for name, q in quantiles.items()
-        ])
-    r = ranked(counts, [F.col("_q_v").asc()], running={"_q_cum": F.col("_q_n")}, row_number="_q_rn")
-    n = r.agg(F.coalesce(F.sum("_q_n"), F.lit(0))).scalar()
-    aggs = []
-    for name, q in quantiles.items():
-        pos = F.lit(float(q)) * (n - 1)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, n - 1)
-        frac = pos - lo
-        first = F.col("_q_cum") - F.col("_q_n")  # 0-based rank of the value's first copy
-        at_lo = F.max(F.when((first <= lo) & (lo < F.col("_q_cum")), F.col("_q_v")))
-        at_hi = F.max(F.when((first <= hi) & (hi < F.col("_q_cum")), F.col("_q_v")))
-        aggs.append((at_lo + (at_hi - at_lo) * frac).cast("double").alias(name))
-    return r.agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(i).alias("_q_m"), value.cast("double").alias("_q_v")) for i, (value, _) in enumerate(measures)])
+    counts = df.select(F.inline(pairs)).where(F.col("_q_v").isNotNull()).groupBy("_q_m", "_q_v").agg(F.count(F.lit(1)).alias("_q_n"))
+    r = ranked(counts, [F.col("_q_m").asc(), F.col("_q_v").asc()], running={"_q_cum": F.col("_q_n")}, row_number="_q_rn")
+    sizes = dict(r.groupBy("_q_m").agg(F.sum("_q_n")).collect())  # one row per measure
+    aggs, before = [], 0
+    for i, (_, quantiles) in enumerate(measures):
+        n = sizes.get(i, 0)
+        for name, q in quantiles.items():
+            low = math.floor(q * (n - 1))
+            at_low, at_high = _value_at(before + low), _value_at(before + min(low + 1, n - 1))
+            found = at_low + (at_high - at_low) * F.lit(q * (n - 1) - low)
+            aggs.append((found if n else F.lit(None).cast("double")).alias(name))
+        before += n
+    return r.agg(F.count(F.lit(1)).alias("_q_rows"), *aggs).drop("_q_rows")
+
+
+def _value_at(place: int) -> Column:
+    """The value at a 0-based place among all ranked values, copies counted."""
+    return F.max(F.when((F.col("_q_cum") - F.col("_q_n") <= place) & (F.col("_q_cum") > place), F.col("_q_v")))
 
 
 def exact_quantile_values(df: DataFrame, value: Column, quantiles: Mapping[str, float]) -> dict:

@@ -9,10 +9,15 @@ from churnlab.config import (
     ACTION_RULES, DRIVER_LABELS, FALLBACK_ACTION, NO_DRIVER_LABEL, SCENARIOS, UNKNOWN_ACTION_COST, ActionRules,
 )
 from churnlab.functions.columns import lookup, round_half_even
-from churnlab.functions.ranking import exact_quantile_values, exact_quantiles, ranked
+from churnlab.functions.ranking import exact_quantile_values, exact_quantiles_of, ranked
 from churnlab.functions.stats import lit, scalars
 from churnlab.operators.value import signal_volume
 
+#: What campaigns and budgets are planned from; only these columns pass through their global sort.
+PLAN_COLUMNS = (
+    "customer_id", "priority_score", "final_action_cost", "expected_clv_saved", "expected_net_value", "expected_roi",
+    "churn_probability",
+)
 ACTION_COLUMNS = (
     "customer_id", "health_segment", "health_score", "churn_probability", "clv", "expected_clv_saved",
     "expected_net_value", "expected_roi", "score_confidence", "next_best_action", "action_reason",
@@ -26,13 +31,10 @@ SCENARIO_COLUMNS = (
 
 def policy_cutoffs(actions: DataFrame, rules: ActionRules = ActionRules()) -> DataFrame:
     """One row: exact quantiles the policy and tiering compare against."""
-    clv = exact_quantiles(actions, F.col("clv"), {"clv_p75": rules.high_value_quantile})
-    roi = exact_quantiles(actions, F.col("expected_roi"), {"roi_p75": 0.75})
-    vol = exact_quantiles(actions, signal_volume(), {"volume_q33": 0.33, "volume_q66": 0.66})
-    return clv.select(
-        "clv_p75", roi.select("roi_p75").scalar().alias("roi_p75"),
-        vol.select("volume_q33").scalar().alias("volume_q33"), vol.select("volume_q66").scalar().alias("volume_q66"),
-    )
+    return exact_quantiles_of(actions, [
+        (F.col("clv"), {"clv_p75": rules.high_value_quantile}), (F.col("expected_roi"), {"roi_p75": 0.75}),
+        (signal_volume(), {"volume_q33": 0.33, "volume_q66": 0.66}),
+    ])
 
 
 def action_cost(action: Column) -> Column:
@@ -110,7 +112,7 @@ def campaign_scenarios(actions: DataFrame, scenarios=SCENARIOS) -> DataFrame:
     aggregation pass with a conditional sum per scenario; the three rows are
     always present and nest.
     """
-    positive = actions.where(F.col("expected_net_value") > 0)
+    positive = actions.where(F.col("expected_net_value") > 0).select(*PLAN_COLUMNS)
     n = lit(scalars(positive, n=F.count(F.lit(1)))["n"], "long")
     r = ranked(positive, priority_order(), row_number="_rn")
     aggs, rows = [], []

@@ -11,7 +11,7 @@ from churnlab.config import CONFIDENCES, PLAN_BUDGETS, TIERS
 from churnlab.functions.columns import draw
 from churnlab.functions.ranking import exact_quantile_values, ranked
 from churnlab.functions.stats import lit, scalars
-from churnlab.operators.actions import priority_order
+from churnlab.operators.actions import PLAN_COLUMNS, priority_order
 
 
 def portfolio_kpis(value: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def budget_plan(actions: DataFrame, budgets=PLAN_BUDGETS) -> DataFrame:
     nobody later is added. One ranking with a running cost, then one
     aggregation pass with a conditional sum per budget.
     """
-    positive = actions.where(F.col("expected_net_value") > 0)
+    positive = actions.where(F.col("expected_net_value") > 0).select(*PLAN_COLUMNS)
     r = ranked(positive, priority_order(), running={"running_cost": F.col("final_action_cost")}, row_number="_rn")
     aggs, rows = [], []
     for i, b in enumerate(budgets):

@@ -456,11 +456,18 @@ def tweet_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # --- streams --------------------------------------------------------------
-def _stream_dirs(spark, source_dir, name):
-    """Output folder and checkpoint of a stream; the checkpoint lives beside the output it describes."""
-    from churnlab.streaming.jobs import STATE_VERSION
+def _stream_dirs(spark, source_dir, name, tables):
+    """Output folder and checkpoint of a stream; the checkpoint lives beside the output it describes.
 
-    out = zone_for(spark, source_dir, "streams") + f"/{STATE_VERSION}/{name}"
+    Both belong to one version of the input files, so a replaced file is read
+    again. To go on from earlier state as files arrive, call the functions of
+    ``churnlab.streaming.jobs`` with folders of your own.
+    """
+    from churnlab.sources.tables import table_path
+    from churnlab.streaming.jobs import STATE_VERSION, input_version
+
+    version = input_version(spark, *[table_path(source_dir, t) for t in tables])
+    out = zone_for(spark, source_dir, "streams") + f"/{STATE_VERSION}/{name}/{version}"
     return out, f"{out}/_checkpoint"
 
 
@@ -468,7 +475,7 @@ def rfm_stream(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF)
     from churnlab.sources.tables import table_path
     from churnlab.streaming.jobs import rfm_stream as run
 
-    out, ckpt = _stream_dirs(spark, source_dir, "rfm_stream")
+    out, ckpt = _stream_dirs(spark, source_dir, "rfm_stream", ["purchases"])
     return run(spark, table_path(source_dir, "purchases"), out, ckpt, as_of)
 
 
@@ -476,7 +483,7 @@ def sentiment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import table_path
     from churnlab.streaming.jobs import sentiment_stream as run
 
-    out, ckpt = _stream_dirs(spark, source_dir, "sentiment_stream")
+    out, ckpt = _stream_dirs(spark, source_dir, "sentiment_stream", ["support_tickets", "social_mentions"])
     return run(spark, table_path(source_dir, "support_tickets"), table_path(source_dir, "social_mentions"), out, ckpt)
 
 
@@ -484,7 +491,7 @@ def event_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import table_path
     from churnlab.streaming.jobs import event_ingest_stream as run
 
-    out, ckpt = _stream_dirs(spark, source_dir, "event_ingest_stream")
+    out, ckpt = _stream_dirs(spark, source_dir, "event_ingest_stream", EVENT_TABLES)
     return run(spark, {t: table_path(source_dir, t) for t in EVENT_TABLES}, out + "/raw", ckpt)
 
 
@@ -492,7 +499,7 @@ def tweet_ticket_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import table_path
     from churnlab.streaming.jobs import tweet_ticket_stream as run
 
-    out, ckpt = _stream_dirs(spark, source_dir, "tweet_ticket_stream")
+    out, ckpt = _stream_dirs(spark, source_dir, "tweet_ticket_stream", ["tweets"])
     return run(spark, table_path(source_dir, "tweets"), out + "/support_tickets", ckpt)
 
 

@@ -36,6 +36,13 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(stream_path(path))
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A short name that changes when a file under ``paths`` is added, replaced or removed. Reads no file content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    total = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % (1 << 64):016x}"
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and re-raise its failure, if any."""
     query.awaitTermination()

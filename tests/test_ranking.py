@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.functions.ranking import exact_quantiles, ranked
+from churnlab.functions.ranking import exact_quantiles, exact_quantiles_of, ranked
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
@@ -23,13 +23,12 @@ def test_ranked_matches_sorted_running_sum(spark, parts):
     assert got == want
 
 
-@pytest.mark.parametrize("small", [0, 10_000_000])
-def test_exact_quantiles_both_paths_match_numpy(spark, small):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = [float(v) for v in rng.integers(0, 50, 300)] + [1e6] * 100 + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
     qs = {"a": 0.0, "b": 0.33, "c": 0.5, "d": 0.66, "e": 0.75, "f": 1.0}
-    got = exact_quantiles(df, F.col("v"), qs, small_distinct=small).first().asDict()
+    got = exact_quantiles(df, F.col("v"), qs).first().asDict()
     clean = np.array([v for v in values if v is not None])
     for k, q in qs.items():
         assert got[k] == pytest.approx(float(np.quantile(clean, q)))
@@ -37,5 +36,10 @@ def test_exact_quantiles_both_paths_match_numpy(spark, small):
 
 def test_exact_quantiles_empty_is_null(spark):
     df = spark.createDataFrame([(None,)], "v double")
-    assert exact_quantiles(df, F.col("v"), {"q": 0.5}, small_distinct=0).first()["q"] is None
     assert exact_quantiles(df, F.col("v"), {"q": 0.5}).first()["q"] is None
+
+
+def test_quantiles_of_several_measures_do_not_mix(spark):
+    df = spark.createDataFrame([(1, 10.0, None), (2, None, None), (4, 30.0, None)], "a int, b double, c double")
+    got = exact_quantiles_of(df, [(F.col("a"), {"a50": 0.5, "a75": 0.75}), (F.col("c"), {"c50": 0.5}), (F.col("b"), {"b0": 0.0, "b50": 0.5})])
+    assert got.first().asDict() == {"a50": 2.0, "a75": 3.0, "c50": None, "b0": 10.0, "b50": 20.0}

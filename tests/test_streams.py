@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import rfm as R
 from churnlab.operators import sentiment as S
+from churnlab.plans import jobs
 from churnlab.sources.tweets import clean_tweets, tweets_to_tickets
 from churnlab.streaming import jobs as SJ
 
@@ -107,3 +108,12 @@ def test_ingest_stream_quarantines_bad_dates(spark, scratch):
     assert (r["table"], r["rows"], r["quarantined"]) == ("purchases", 3, 2)
     landed = spark.read.parquet(os.path.join(scratch, "raw", "purchases"))
     assert sorted(x["customer_id"] for x in landed.collect()) == ["A", "A", "D"]
+
+
+def test_replaced_input_is_read_again(spark, scratch):
+    path = os.path.join(scratch, "purchases.parquet")
+    for rows in ([("A", 5.0)], [("A", 2.0), ("B", 3.0)]):  # made-up purchases; the second table replaces the first
+        frame = spark.createDataFrame(rows, "customer_id string, amount double").selectExpr("*", "date'2026-01-02' AS date")
+        pq.write_table(frame.toArrow(), path)
+        got = jobs.rfm_stream(spark, scratch).select("customer_id", "monetary_total").collect()
+        assert sorted(map(tuple, got)) == rows
