@@ -16,7 +16,7 @@ are those that the library gives for the text in one go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -123,10 +123,26 @@ def _fixed(of_text: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_row": of_text["_row"], "k": of_text["k"], "states": [[*a, *b] for a, b in zip(best, best[1:])]})
 
 
-def id_lists(ids: list[np.ndarray]) -> pa.Array:
+def joined(parts: Iterable[bytes]) -> tuple[pa.Buffer, np.ndarray]:
+    """All parts in one buffer, which is the only place that holds them, and where each one ends in it."""
+    flat, ends = bytearray(), [0]
+    for part in parts:
+        flat += part
+        ends.append(len(flat))
+    return pa.py_buffer(flat), np.array(ends)
+
+
+def id_lists(ids: Iterable[np.ndarray]) -> pa.Array:
     """The ids of several texts as one Arrow column."""
-    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
+    flat, ends = joined(of_text.tobytes() for of_text in ids)
+    ends = (ends // 4).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, flat]))
+
+
+def strings(texts: Iterable[str]) -> pa.Array:
+    """Several texts as one Arrow column."""
+    flat, ends = joined(text.encode() for text in texts)
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), flat)
 
 
 def encode_giants(texts: DataFrame, proto: bytes, chunk: int = CHUNK) -> DataFrame:
@@ -139,12 +155,15 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int = CHUNK) -> DataFra
 
     @F.arrow_udf("array<int>")
     def encoded(parts: pa.Array, before: pa.Array, after: pa.Array, at: pa.Array) -> pa.Array:
-        pieces, out = Pieces.load(proto), []
-        for part, b, a, (back, on, back_next, on_next) in zip(*map(values, (parts, before, after, at))):
+        pieces = Pieces.load(proto)
+
+        def own(part, b, a, states):
+            back, on, back_next, on_next = states
             ids = pieces.part(between(part, b, a, (back, on), (back_next, on_next)))
             shared = len(pieces.part(part[b - back : b + on])) if back else 0  # the chunk before has this piece
-            out.append(ids[shared:])
-        return id_lists(out)
+            return ids[shared:]
+
+        return id_lists(map(own, *map(values, (parts, before, after, at))))
 
     chunks = texts.mapInPandas(partial(_cut_texts, chunk=chunk, proto=proto), "_row long, k int, part string, before int, after int")
     chunks = staged(chunks.repartition("_row", "k"), "chunks")
@@ -164,7 +183,7 @@ def encoded(docs: DataFrame, model: str | None = None, text: str = "text", out:
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
-        return id_lists([pieces.ids(t) for t in values(texts)])
+        return id_lists(map(pieces.ids, values(texts)))
 
     giant = F.coalesce(F.char_length(text), F.lit(0)) > chunk
     short = docs.where(~giant).withColumn(out, whole(F.col(text)))
@@ -181,7 +200,7 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", o
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
-        return pa.array([pieces.text(row.values.to_numpy().tolist()) for row in lists], pa.string())
+        return strings(pieces.text(row.values.to_numpy().tolist()) for row in lists)
 
     # Decoding straight after encoding would put both in one call and encode every text twice.
     return rows.withColumn(out, text_of(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
