@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from churnlab.llm.fertility import quality_verdicts, script
@@ -77,5 +78,22 @@ def test_junk_goes_and_prose_stays(spark, sf01):
     assert sum(good) >= 0.95 * len(good) and sum(bad) <= 0.15 * len(bad)
 
 
+def test_copies_of_one_text_do_not_narrow_the_bands(spark, sf01):
+    docs = read_table(spark, sf01, "documents").select("doc_id", "text", "lang")
+    one = docs.where("lang = 'en' and length(text) between 900 and 1100").orderBy("doc_id").limit(1)
+    copies = one.crossJoin(spark.range(1000)).select(F.lit(-1).cast("long").alias("doc_id"), "text", "lang")
+    alone, among = ({r.doc_id: r.kept for r in quality_verdicts(d).collect()} for d in (docs, docs.union(copies)))
+    assert among.pop(-1) and among == alone
+
+
+def test_a_text_alone_in_its_language_is_judged_by_others(spark, sf01):
+    """One made-up text of two words only, and one of prose that is given a language of its own."""
+    docs = read_table(spark, sf01, "documents").join(read_table(spark, sf01, "labels").where("quality = 1"), "doc_id").select("doc_id", "text", "lang")
+    prose = docs.where("lang = 'en' and length(text) between 900 and 1100").orderBy("doc_id").limit(1).select(F.lit(-2).cast("long"), "text", F.lit("yy"))
+    junk = spark.createDataFrame([(-1, "a a a b b a b b b a a b", "xx")], docs.schema)
+    got = {r.doc_id: r for r in quality_verdicts(docs.union(prose).union(junk)).collect()}
+    assert not got[-1].base_failed and not got[-1].kept and got[-2].kept
+
+
 def test_script():
     assert [script(t) for t in (None, "12", "abc é", "привет a", "中文")] == ["", "", "LATIN", "CYRILLIC", "CJK"]
