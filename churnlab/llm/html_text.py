@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style template noscript iframe object svg math audio video canvas select datalist textarea".split())
+#: What may stand in a head; any other tag ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks that stand apart by an empty line, and those that only start a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = APART | frozenset("html body address article aside center dd details dialog div dt fieldset figcaption footer form header hgroup hr legend li main menu nav "
@@ -83,6 +85,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = dict(attrs)
+        if tag not in IN_HEAD:
+            self._end_head()
         ended, within = ENDS.get(tag, ((), ()))
         if tag in BLOCKS:
             ended, within = (*ended, "p"), (*within, "td", "th", "table", "button")
@@ -99,6 +103,11 @@ class Page(HTMLParser):
         if not self.hidden:
             self._begin(tag, given)
 
+    def _end_head(self) -> None:
+        """Close the head if it is the innermost open element: authors may leave out its end tag."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def _begin(self, tag: str, given: dict[str, str | None]) -> None:
         box = self.boxes[-1]
         if tag in BLOCKS:
@@ -160,6 +169,8 @@ class Page(HTMLParser):
             box.gap = True
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if self.hidden:
             return
         if self.count["pre"]:
