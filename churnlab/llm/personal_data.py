@@ -29,6 +29,22 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number per country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_of(length: int) -> re.Pattern:
+    fours, rest = divmod(length - 4, 4)
+    return re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "") + "(?![A-Za-z0-9])")
+
+
+#: By country, so that a number ends where it must and takes in no word after it; ``_IBAN`` is for countries not listed.
+_IBANS = {country: _iban_of(length) for length, countries in _IBAN_LENGTHS.items() for country in countries.split()}
 _LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
 _SECRET = re.compile(r"(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{8,})", re.IGNORECASE)
 _KEY_ID = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
@@ -85,7 +101,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if at >= done["card"] and (first or at == done["card"]):
                 read("card", _CARD.match(text, at), lambda m: 16 <= len(d := re.sub("[ -]", "", m)) <= 19 and luhn(d))
             if first and at >= 2 and not text[at - 3 : at - 2].isalnum():
-                read("iban", _IBAN.match(text, at - 2), iban)
+                read("iban", _IBANS.get(text[at - 2 : at], _IBAN).match(text, at - 2), iban)
         elif anchor == "email":
             start = at
             while start > done["email"] and text[start - 1] in _LOCAL:
