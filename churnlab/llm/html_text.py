@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object svg math audio video canvas select datalist textarea".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: What is not drawn inside a drawing and a formula.
+UNDRAWN = {"svg": frozenset("desc metadata defs symbol clippath mask pattern marker filter".split()), "math": frozenset("annotation annotation-xml mphantom".split())}
 #: What may stand in a head; any other tag ends it.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks that stand apart by an empty line, and those that only start a new line.
@@ -32,6 +34,7 @@ ENDS = {
     "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr", "td", "th", "caption"), ("table",)),
     "tbody": (("tr", "tbody", "thead", "caption"), ("table",)), "thead": (("tr", "tbody", "caption"), ("table",)),
     "tfoot": (("tr", "tbody", "thead"), ("table",)), "body": (("head",), ()),
+    "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select", "datalist")),
 }
 #: Cells are padded to the widest cell of their column, but to no more than this.
 WIDEST_PAD = 60
@@ -97,6 +100,8 @@ class Page(HTMLParser):
                 self.boxes[-1].end_line(forced=tag == "br" and bool(self.boxes[-1].line))
             return
         hides = tag in UNSEEN or "hidden" in given or bool(_HIDING.search(given.get("style") or ""))
+        hides |= any(self.count[whole] and tag in parts for whole, parts in UNDRAWN.items())
+        hides |= bool(self.count["svg"]) and (given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse"))
         self.open.append((tag, hides))
         self.count[tag] += 1
         self.hidden += hides
@@ -112,6 +117,10 @@ class Page(HTMLParser):
         box = self.boxes[-1]
         if tag in BLOCKS:
             box.end_line(apart=tag in APART and not (tag in ("ul", "ol") and self.items))
+        elif self._is_label(tag) or tag == "tspan" and not given.keys().isdisjoint(("x", "y", "dy")):
+            box.end_line()
+        elif tag == "mtd" or len(self.open) > 1 and self.open[-2][0] == "mfrac":
+            box.write(" ")  # cells and the parts of a fraction stand apart
         if tag in ("ul", "ol", "menu"):
             start = given.get("start") or "1"
             self.items.append(int(start) if tag == "ol" and re.fullmatch("-?[0-9]{1,9}", start) else 1 if tag == "ol" else None)
@@ -127,6 +136,10 @@ class Page(HTMLParser):
         elif tag in CELLS and self.tables:
             self.boxes.append(Box())
 
+    def _is_label(self, tag: str) -> bool:
+        """Whether an element that is no block has a line of its own: a choice, or a text placed in a drawing."""
+        return tag in ("option", "optgroup") or tag == "text" and self.count["svg"] > 0
+
     def _open(self, tags: Sequence[str], within: Sequence[str]) -> int | None:
         """The place of the innermost open element of ``tags``, unless one of ``within`` comes first."""
         for i in range(len(self.open) - 1, -1, -1):
@@ -158,6 +171,8 @@ class Page(HTMLParser):
         box = self.boxes[-1]
         if tag in BLOCKS:
             box.end_line(apart=tag in APART and not (tag in ("ul", "ol") and len(self.items) > 1))
+        elif self._is_label(tag):
+            box.end_line()
         if tag == "li":
             box.lead = ""
         elif tag in ("ul", "ol", "menu") and self.items:
@@ -173,7 +188,7 @@ class Page(HTMLParser):
             self._end_head()
         if self.hidden:
             return
-        if self.count["pre"]:
+        if self.count["pre"] or self.count["textarea"]:
             first, *more = data.split("\n")
             self.boxes[-1].line.append(first)
             for line in more:
