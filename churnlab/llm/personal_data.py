@@ -46,7 +46,7 @@ def _iban_of(length: int) -> re.Pattern:
 #: By country, so that a number ends where it must and takes in no word after it; ``_IBAN`` is for countries not listed.
 _IBANS = {country: _iban_of(length) for length, countries in _IBAN_LENGTHS.items() for country in countries.split()}
 _LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
-_SECRET = re.compile(r"(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{8,})", re.IGNORECASE)
+_SECRET = re.compile(r"(?:password|passwd|token|secret|api_key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{8,})", re.IGNORECASE)
 _KEY_ID = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 #: Words that announce a secret, in the cases they are written in.
 _CUES = [f(w) for w in ("password", "passwd", "token", "secret", "api_key") for f in (str.lower, str.upper, str.capitalize)]
