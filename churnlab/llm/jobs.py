@@ -13,6 +13,7 @@ from churnlab.llm import fertility, html_text, mixing, piece_scan, simhash
 from churnlab.llm import personal_data as personal
 from churnlab.llm import site_quality as site
 from churnlab.llm import token_counts as tokens
+from churnlab.session import zone_root
 from churnlab.sources.tables import read_table
 
 #: Most tokens that fit a training context.
@@ -32,8 +33,9 @@ def simhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it exceeds a training context."""
-    return tokens.token_counts(read_table(spark, source_dir, "documents")).withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+    """Tokens of every document, and whether it exceeds a training context. Counts are kept in the shared folder for later runs."""
+    rows = tokens.token_counts(read_table(spark, source_dir, "documents"), cache=f"{zone_root(spark)}/token_counts")
+    return rows.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
 
 
 def tokenizer_quality(spark: SparkSession, source_dir: str) -> DataFrame:

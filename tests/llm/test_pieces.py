@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from churnlab.llm import jobs
 from churnlab.llm.fertility import quality_verdicts, script
 from churnlab.llm.piece_scan import decoded, encoded
 from churnlab.llm.pieces import default_model
 from churnlab.llm.token_counts import read_cache, token_counts
+from churnlab.session import zone_root
 from churnlab.sources.tables import read_table
 
 ODD = [None, "", " ", "  ", "a", " a  b ", "▁x▁▁y", "\n\n a\tb", "<s> hi </s>", "\U0001f600é中", "q" * 3000, "ab " * 3000, "a\x00b"]
@@ -52,6 +54,13 @@ def test_counts_equal_the_library_and_are_cached(spark, library, tmp_path):
     assert read_cache(spark, cache).count() == stored + 1
 
 
+def test_the_job_keeps_its_counts(spark, sf001):
+    first = sorted(jobs.token_counts(spark, sf001).collect())
+    stored = read_cache(spark, f"{zone_root(spark)}/token_counts").count()
+    assert stored > 0 and sorted(jobs.token_counts(spark, sf001).collect()) == first
+    assert read_cache(spark, f"{zone_root(spark)}/token_counts").count() == stored
+
+
 def slow_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
