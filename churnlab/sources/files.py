@@ -10,6 +10,8 @@ from churnlab.session import materialize
 from churnlab.sources.tables import EVENT_TABLES, REQUIRED_COLUMNS
 
 NULL_TOKENS = ("NA", "N/A", "null", "None", "")
+#: Columns that hold numbers, which CSV files give as text.
+NUMBERS = ("amount", "purchase_freq_hint", "resolution_time_hours")
 
 
 def csv_scan(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
@@ -38,6 +40,18 @@ def validate_columns(name: str, df: DataFrame, required=None) -> None:
         raise ValueError(f"{name}: missing required columns {missing}")
 
 
+def cast_numbers(name: str, df: DataFrame) -> DataFrame:
+    """Turn text in the ``NUMBERS`` columns into doubles; fail naming the file and column if a value is no number."""
+    texts = [c for c in NUMBERS if c in df.columns and isinstance(df.schema[c].dataType, StringType)]
+    if not texts:
+        return df
+    numbers = {c: F.col(c).try_cast("double") for c in texts}
+    bad = df.agg(*[F.count_if(F.col(c).isNotNull() & n.isNull()).alias(c) for c, n in numbers.items()]).first().asDict()
+    if any(bad.values()):
+        raise ValueError(f"{name}: values that are no numbers, by column: { {c: n for c, n in bad.items() if n} }")
+    return df.withColumns(numbers)
+
+
 def parsed_date(df: DataFrame, fmt: str | None = None) -> Column:
     """The ``date`` column as a date, time of day dropped; NULL when absent or unparsable."""
     dtype = df.schema["date"].dataType
@@ -70,7 +84,7 @@ def ingest_event_files(spark: SparkSession, paths: dict[str, str], raw_zone: str
     for name in EVENT_TABLES:
         df = scan(spark, paths[name])
         validate_columns(name, df)
-        frames[name] = normalize_dates(name, df, fmt)
+        frames[name] = normalize_dates(name, cast_numbers(name, df), fmt)
     counts = []
     for name, df in frames.items():
         landed = materialize(df, f"{raw_zone.rstrip('/')}/{name}")

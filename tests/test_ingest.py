@@ -56,6 +56,22 @@ def test_csv_round_trip(spark, tmp_path):
     assert got[0]["text"] == "fast, really\nfast" and got[1]["text"] is None
 
 
+def test_csv_numbers_land_as_numbers(spark, tmp_path):
+    # Made-up uploads; the last one has a word for an amount.
+    heads = {"purchases": "customer_id,date,amount\nA,2026-01-01,12.50\nB,2026-01-02,NA\n",
+             "support_tickets": "customer_id,date,text,resolution_time_hours\nA,2026-01-01,12,3\n", "social_mentions": "customer_id,date,text\nA,2026-01-01,hi\n"}
+    paths = {name: str(tmp_path / f"{name}.csv") for name in heads}
+    for name, text in heads.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    FI.ingest_event_files(spark, paths, str(tmp_path / "raw")).collect()
+    assert [r.amount for r in spark.read.parquet(str(tmp_path / "raw/purchases")).orderBy("customer_id").collect()] == [12.5, None]
+    ticket = spark.read.parquet(str(tmp_path / "raw/support_tickets")).first()
+    assert (ticket["text"], ticket.resolution_time_hours) == ("12", 3.0)
+    (tmp_path / "purchases.csv").write_text("customer_id,date,amount\nA,2026-01-01,twelve\n")
+    with pytest.raises(ValueError, match="purchases.*amount"):
+        FI.ingest_event_files(spark, paths, str(tmp_path / "other"))
+
+
 def test_generator_is_seeded_and_partition_free(spark, sf001):
     known = patterns(load_event_tables(spark, sf001), seed=7)
     a, b, other = (generate_dataset(spark, known, 60, seed) for seed in (7, 7, 8))
