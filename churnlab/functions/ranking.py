@@ -76,35 +76,74 @@ def exact_quantiles(df: DataFrame, value: Column, quantiles: Mapping[str, float]
     return exact_quantiles_of(df, [(value, quantiles)])
 
 
+#: Least accuracy of the sketch, and about how many values may lie in a bracket.
+_ACCURACY, _INSIDE = 10_000, 20_000
+
+
 def exact_quantiles_of(df: DataFrame, measures: Sequence[tuple[Column, Mapping[str, float]]]) -> DataFrame:
-    """One-row DataFrame of exact quantiles of several measures, from one pass over ``df`` (NULLs skipped).
+    """One-row DataFrame of exact quantiles of several measures (NULLs skipped), found without sorting the rows.
 
     Each quantile q is interpolated linearly at position q (n - 1) of the
-    sorted values, as numpy, pandas and DuckDB's ``quantile_cont`` do. Ties are
-    first collapsed into (measure, value, count) rows, so a value held by a
-    third of all rows costs one row. Those are ranked with :func:`ranked` and
-    the two neighbours of each position picked. NULL for a measure without
-    values.
+    sorted values, as numpy, pandas and DuckDB's ``quantile_cont`` do. A sketch
+    brackets each position. A second pass counts the rows below each bracket
+    and every distinct value inside it, so a value held by a third of all rows
+    costs one row. A bracket that missed its position is widened and tried
+    again. The sketch gets finer with the number of rows, which bounds the
+    values in a bracket. NULL for a measure without values.
     """
-    pairs = F.array(*[F.struct(F.lit(i).alias("_q_m"), value.cast("double").alias("_q_v")) for i, (value, _) in enumerate(measures)])
-    counts = df.select(F.inline(pairs)).where(F.col("_q_v").isNotNull()).groupBy("_q_m", "_q_v").agg(F.count(F.lit(1)).alias("_q_n"))
-    r = ranked(counts, [F.col("_q_m").asc(), F.col("_q_v").asc()], running={"_q_cum": F.col("_q_n")}, row_number="_q_rn")
-    sizes = dict(r.groupBy("_q_m").agg(F.sum("_q_n")).collect())  # one row per measure
-    aggs, before = [], 0
-    for i, (_, quantiles) in enumerate(measures):
-        n = sizes.get(i, 0)
-        for name, q in quantiles.items():
-            low = math.floor(q * (n - 1))
-            at_low, at_high = _value_at(before + low), _value_at(before + min(low + 1, n - 1))
-            found = at_low + (at_high - at_low) * F.lit(q * (n - 1) - low)
-            aggs.append((found if n else F.lit(None).cast("double")).alias(name))
-        before += n
-    return r.agg(F.count(F.lit(1)).alias("_q_rows"), *aggs).drop("_q_rows")
-
-
-def _value_at(place: int) -> Column:
-    """The value at a 0-based place among all ranked values, copies counted."""
-    return F.max(F.when((F.col("_q_cum") - F.col("_q_n") <= place) & (F.col("_q_cum") > place), F.col("_q_v")))
+    values = [value.cast("double") for value, _ in measures]
+    sizes = df.agg(*[F.count(v) for v in values]).first()
+    accuracy = max(_ACCURACY, max(sizes) // _INSIDE)
+    found: dict[str, float | None] = {name: None for _, quantiles in measures for name in quantiles}
+    open_ = [(i, name, q) for i, (_, quantiles) in enumerate(measures) for name, q in quantiles.items() if sizes[i]]
+    margin = 2.0
+    while open_:
+        edges = [_edges(q, sizes[i], margin / accuracy) for i, _, q in open_]
+        sketch = df.agg(*[F.percentile_approx(values[i], list(e), accuracy) for (i, _, _), e in zip(open_, edges)]).first()
+        brackets = [(None if low <= 0 else a, None if high >= 1 else b) for (low, high), (a, b) in zip(edges, sketch)]
+        missed = []
+        for (i, name, q), (below, inside) in zip(open_, _counted(df, [values[i] for i, _, _ in open_], brackets)):
+            at = q * (sizes[i] - 1)
+            low, high = (_value_at(inside, place - below) for place in (math.floor(at), min(math.floor(at) + 1, sizes[i] - 1)))
+            if low is None or high is None:
+                missed.append((i, name, q))
+            else:
+                found[name] = low + (high - low) * (at - math.floor(at)) if low != high else low
+        open_, margin = missed, margin * 16
+    return df.sparkSession.range(1).select(*[F.lit(v).cast("double").alias(name) for name, v in found.items()])
+
+
+def _edges(q: float, n: int, margin: float) -> tuple[float, float]:
+    """Shares of the values between which the position of ``q`` and its neighbour lie."""
+    return max(q - margin - 2 / n, 0.0), min(q + margin + 2 / n, 1.0)
+
+
+def _counted(df: DataFrame, values: Sequence[Column], brackets: Sequence[tuple]) -> list[tuple[int, list]]:
+    """Per bracket the number of rows below it, and the distinct values inside it with their counts, ascending."""
+    tagged = []
+    for j, (v, (low, high)) in enumerate(zip(values, brackets)):
+        under = F.lit(False) if low is None else v < F.lit(low)
+        over = v.isNull() if high is None else v.isNull() | (v > F.lit(high))
+        tagged.append(F.when(~over, F.struct(F.lit(j).alias("j"), F.when(~under, v).alias("v"))))
+    counts = df.select(F.inline(F.array_compact(F.array(*tagged)))).groupBy("j", "v").agg(F.count(F.lit(1)).alias("n"))
+    below, inside = [0] * len(brackets), [[] for _ in brackets]
+    for j, v, n in counts.collect():  # bounded by the sketch's accuracy
+        if v is None:
+            below[j] = n
+        else:
+            inside[j].append((v, n))
+    return [(b, sorted(i, key=lambda vn: (math.isnan(vn[0]), vn[0]))) for b, i in zip(below, inside)]
+
+
+def _value_at(inside: Sequence[tuple[float, int]], place: int) -> float | None:
+    """The value at a 0-based place among the values of a bracket, copies counted; None if it lies outside."""
+    if place < 0:
+        return None
+    for v, n in inside:
+        if place < n:
+            return v
+        place -= n
+    return None
 
 
 def exact_quantile_values(df: DataFrame, value: Column, quantiles: Mapping[str, float]) -> dict:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.config import CONFIDENCES, PLAN_BUDGETS, TIERS
-from churnlab.functions.columns import draw
-from churnlab.functions.ranking import exact_quantile_values, ranked
+from churnlab.functions.ranking import exact_quantiles_of, ranked
 from churnlab.functions.stats import lit, scalars
 from churnlab.operators.actions import PLAN_COLUMNS, priority_order
 
@@ -49,8 +50,8 @@ def strategic_segments(actions: DataFrame) -> DataFrame:
     ``actions`` must carry sentiment_mean. The clv and ROI cut-offs are exact
     75th percentiles over all customers.
     """
-    clv_p75 = lit(exact_quantile_values(actions, F.col("clv"), {"q": 0.75})["q"])
-    roi_p75 = lit(exact_quantile_values(actions, F.col("expected_roi"), {"q": 0.75})["q"])
+    cuts = exact_quantiles_of(actions, [(F.col("clv"), {"clv": 0.75}), (F.col("expected_roi"), {"roi": 0.75})]).first()
+    clv_p75, roi_p75 = lit(cuts["clv"]), lit(cuts["roi"])
     seg = F.col("health_segment")
     tier = (
         F.when((seg == "Critical") & (F.col("clv") >= clv_p75), F.lit(TIERS[0]))
@@ -112,38 +113,48 @@ def budget_plan(actions: DataFrame, budgets=PLAN_BUDGETS) -> DataFrame:
     return r.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def bootstrap_ci(actions: DataFrame, resamples: int = 400, seed: int = 42, level: float = 0.95) -> DataFrame:
-    """Percentile bootstrap interval of mean net value per confidence bucket.
+#: Customers of a group that resamples draw from together, and the most groups a bucket is split into.
+_GROUP_ROWS, _GROUPS = 20_000, 1024
+
 
-    Poisson bootstrap: each row gets an independent Poisson(1) weight in each
-    of ``resamples`` runs, drawn from a hash of (seed, customer, run), so the
-    result does not depend on partitioning. Weighted sums are partially
-    aggregated per (bucket, run) before the shuffle, so a bucket holding most
-    customers costs no more than the others. Runs with total weight 0 are skipped.
+def resampled_means(values: DataFrame, bucket: str, key: str, value: str, resamples: int, seed: int) -> DataFrame:
+    """``bucket``, ``run`` and ``mean`` of resamples, each as large as its bucket and drawn from it with replacement.
+
+    A bucket's rows are split into groups by a hash of ``key``. For every run,
+    its draws are first shared out among the groups by their sizes, and each
+    group then makes its part of the draws. So nothing but a group's sums
+    leaves it, and the draws depend on neither partitions nor order.
     """
-    runs = actions.select(
-        "score_confidence", "customer_id", "expected_net_value",
-        F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("run"),
-    )
-    u = draw(seed, "bootstrap", F.col("customer_id").cast("string"), F.col("run"))
-    # Inverse CDF of Poisson(1): the weight is the number of thresholds below u.
-    cdf, term, total = [], math.exp(-1.0), 0.0
-    for k in range(0, 20):
-        total += term
-        cdf.append(total)
-        term /= k + 1
-    weight = F.lit(0)
-    for c in cdf:
-        weight = weight + (u >= F.lit(c)).cast("int")
-    weighted = runs.withColumn("w", weight)
-    per_run = weighted.groupBy("score_confidence", "run").agg(
-        F.sum(F.col("w") * F.col("expected_net_value")).alias("wsum"), F.sum("w").alias("wn")
-    ).where(F.col("wn") > 0)
+    rows = values.select(bucket, F.xxhash64(F.lit(seed), key).alias("_hash"), F.col(value).alias("_value")).where(F.col("_value").isNotNull())
+    groups = F.least(F.ceil(F.count(F.lit(1)) / _GROUP_ROWS), F.lit(_GROUPS)).cast("long")
+    split = rows.groupBy(bucket).agg(groups.alias("_groups"))  # one row a bucket
+    rows = rows.join(F.broadcast(split), bucket).withColumn("_group", F.pmod("_hash", "_groups"))
+    sizes: dict[str, list] = {}
+    for name, group, n in sorted(rows.groupBy(bucket, "_group").agg(F.count(F.lit(1))).collect()):
+        sizes.setdefault(name, []).append((group, n))
+    shares = []
+    for name, found in sizes.items():
+        total = sum(n for _, n in found)
+        drawn = np.random.default_rng([seed, *name.encode()]).multinomial(total, [n / total for _, n in found], resamples)
+        shares += [(name, group, drawn[:, i].tolist()) for i, (group, _) in enumerate(found)]
+    shares = values.sparkSession.createDataFrame(shares, f"`{bucket}` string, _group long, _draws array<long>")
+
+    def sums(group: tuple, mine: pa.Table, share: pa.Table) -> pa.Table:
+        pool = np.sort(mine["_value"].to_numpy())
+        source = np.random.default_rng([seed, group[1].as_py(), *group[0].as_py().encode()])
+        totals = [float(pool[source.integers(0, len(pool), n)].sum()) for n in share["_draws"][0].as_py()]
+        return pa.table({bucket: [group[0].as_py()] * resamples, "run": range(resamples), "total": totals, "n": share["_draws"][0].as_py()})
+
+    schema = f"`{bucket}` string, run long, total double, n long"
+    parts = rows.groupBy(bucket, "_group").cogroup(shares.groupBy(bucket, "_group")).applyInArrow(sums, schema)
+    return parts.groupBy(bucket, "run").agg((F.sum("total") / F.sum("n")).alias("mean"))
+
+
+def bootstrap_ci(actions: DataFrame, resamples: int = 400, seed: int = 42, level: float = 0.95) -> DataFrame:
+    """Percentile bootstrap interval of mean net value per confidence bucket, see :func:`resampled_means`."""
+    runs = resampled_means(actions, "score_confidence", "customer_id", "expected_net_value", resamples, seed)
     tail = (1.0 - level) / 2.0
-    ci = per_run.groupBy("score_confidence").agg(
-        F.percentile(F.col("wsum") / F.col("wn"), tail).alias("ci_low_95"),
-        F.percentile(F.col("wsum") / F.col("wn"), 1.0 - tail).alias("ci_high_95"),
-    )
+    ci = runs.groupBy("score_confidence").agg(F.percentile("mean", tail).alias("ci_low_95"), F.percentile("mean", 1.0 - tail).alias("ci_high_95"))
     means = actions.groupBy("score_confidence").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("expected_net_value").alias("mean_expected_net_value")
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.config import HealthRules
 from churnlab.functions.columns import round_half_even
+from churnlab.functions.ranking import exact_quantile_values
 from churnlab.functions.stats import lit, scalars
 
 HEALTH_COLUMNS = (
@@ -28,27 +31,43 @@ def health_segment(score: Column, rules: HealthRules = HealthRules()) -> Column:
     )
 
 
-def health_scores(scored: DataFrame, rules: HealthRules = HealthRules()) -> DataFrame:
-    """Add health_score (2 decimals, halves to even) and health_segment to every customer.
+#: What the health score scales between the population's smallest and largest value.
+SCALED = ("recency_days", "frequency", "monetary_avg", "sentiment_mean")
 
-    ``scored`` carries the feature columns and ``churn_probability``; a
-    missing probability falls back to the churn label. The min and max of the
-    four scaled columns come from one aggregation over ``scored``.
-    """
-    cols = ("recency_days", "frequency", "monetary_avg", "sentiment_mean")
-    stats = scalars(scored, **{f"lo_{c}": F.min(c).cast("double") for c in cols},
-                    **{f"hi_{c}": F.max(c).cast("double") for c in cols})
-    mm = {c: minmax(c, lit(stats[f"lo_{c}"]), lit(stats[f"hi_{c}"])) for c in cols}
-    p = F.coalesce(F.col("churn_probability"), F.col("churned").cast("double"))
+
+def bounds() -> dict[str, Column]:
+    """Aggregates that :func:`with_health` needs, by name: the smallest and largest value of each scaled column."""
+    return {f"{end}_{c}": f(c).cast("double") for c in SCALED for end, f in (("lo", F.min), ("hi", F.max))}
+
+
+def with_health(scored: DataFrame, limits: Mapping[str, Column], rules: HealthRules = HealthRules()) -> DataFrame:
+    """Add health_score (2 decimals, halves to even) and health_segment, given the ``limits`` of :func:`bounds`."""
+    mm = {c: minmax(c, limits[f"lo_{c}"], limits[f"hi_{c}"]) for c in SCALED}
     rfm_part = (
         F.lit(rules.w_recency) * (F.lit(1.0) - mm["recency_days"])
         + F.lit(rules.w_frequency) * mm["frequency"]
         + F.lit(rules.w_monetary) * mm["monetary_avg"]
     )
     raw = F.lit(100.0) * (
-        F.lit(rules.w_churn) * (F.lit(1.0) - p)
+        F.lit(rules.w_churn) * (F.lit(1.0) - F.col("churn_probability"))
         + F.lit(rules.w_sentiment) * mm["sentiment_mean"]
         + F.lit(rules.w_rfm) * rfm_part
     )
-    out = scored.withColumn("churn_probability", p).withColumn("health_score", round_half_even(raw, 2))
+    out = scored.withColumn("health_score", round_half_even(raw, 2))
     return out.withColumn("health_segment", health_segment(F.col("health_score"), rules))
+
+
+def health_scores(scored: DataFrame, rules: HealthRules = HealthRules()) -> DataFrame:
+    """Add health_score and health_segment to every customer.
+
+    ``scored`` carries the feature columns and ``churn_probability``; a
+    missing probability falls back to the churn label, and a missing recency to
+    the median one. The limits of the scaled columns come from one aggregation.
+    """
+    limits = scalars(scored, **bounds(), missing=F.count_if(F.col("recency_days").isNull()))
+    if limits.pop("missing"):
+        median = exact_quantile_values(scored, F.col("recency_days"), {"median": 0.5})["median"]
+        days = lit(median or 0.0).cast(scored.schema["recency_days"].dataType)
+        scored = scored.withColumn("recency_days", F.coalesce("recency_days", days))
+    p = F.coalesce(F.col("churn_probability"), F.col("churned").cast("double"))
+    return with_health(scored.withColumn("churn_probability", p), {name: lit(v) for name, v in limits.items()}, rules)

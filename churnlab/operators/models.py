@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -233,6 +234,51 @@ def fit_candidate(name: str, features: DataFrame, split: DataFrame, seed: int =
     return model, scores
 
 
+def backtest(known: DataFrame, later: DataFrame, seed: int = 42, candidates=CANDIDATES) -> DataFrame:
+    """Fit each candidate on all customers of ``known`` and score all of ``later``: model, customer_id, churned, churn_probability.
+
+    Both carry the model inputs and ``churned``, what the customers did after
+    the day they are described as of. As in :func:`fit_candidate`, about
+    ``FIT_ROWS`` customers drawn by hash are fitted on at most.
+    """
+    cols = ["customer_id", "churned", *MODEL_FEATURES]
+    train = known.select(*cols)
+    train = train.where(draw(seed, "fit", F.col("customer_id")) * train.count() < FIT_ROWS)
+
+    def fit(name: str) -> DataFrame:
+        model = FITTERS[name](train, seed=seed) if name != "logistic_regression" else FITTERS[name](train)
+        p = F.least(F.greatest("churn_probability", F.lit(0.0)), F.lit(1.0))
+        return model.probability(later.select(*cols)).select(F.lit(name).alias("model"), "customer_id", "churned", p.alias("churn_probability"))
+
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(fit, candidates))
+
+
+def model_metrics(scored: DataFrame, candidates=CANDIDATES) -> DataFrame:
+    """ROC AUC, precision, recall and F1 per ``model`` of :func:`backtest` rows."""
+    rows = [_metrics_row(name, i, scored.where(F.col("model") == name)).drop("_order") for i, name in enumerate(candidates)]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted and observed churn per ``split`` and tenth of its customers by ``churn_probability``.
+
+    A customer's decile follows from how many of the split have a strictly
+    lower probability, so equal probabilities share one. Customers are first
+    counted per probability, and those counts are ranked, so a probability that
+    a third of all customers share is one row.
+    """
+    p = F.col("churn_probability")
+    groups = scored.groupBy("split", p.alias("p")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("churned").cast("long")).alias("churned"))
+    order = ranked(groups, [F.col("split").asc(), F.col("p").asc()], running={"upto": F.col("n")})
+    sizes = order.groupBy("split").agg(F.sum("n").alias("size"), F.min(F.col("upto") - F.col("n")).alias("before"))  # one row a split
+    below = F.col("upto") - F.col("n") - F.col("before")
+    placed = order.join(F.broadcast(sizes), "split").withColumn("decile", (F.lit(1) + F.floor(below * bins / F.col("size"))).cast("int"))
+    found = placed.groupBy("split", "decile").agg(
+        F.sum("n").alias("customers"), (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("mean_probability"), F.sum("churned").alias("churned_customers"))
+    return found.withColumn("churn_share", F.col("churned_customers") / F.col("customers"))
+
+
 def parameters_key(seed: int, candidates) -> str:
     """Short key of everything but the data that a fit depends on."""
     settings = [seed, FIT_ROWS, *(f"{c}{inspect.signature(FITTERS[c])}" for c in candidates)]

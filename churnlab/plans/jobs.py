@@ -6,6 +6,7 @@ stage tables use the zone of that input (see :mod:`churnlab.session`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -17,9 +18,11 @@ from churnlab.operators import features as FE
 from churnlab.operators import rfm as R
 from churnlab.operators import sentiment as S
 from churnlab.operators.measures import NO_SLICERS, Slicers
+from churnlab.operators.models import CANDIDATES
 from churnlab.plans.batch import MODEL, STANDIN, RetentionRun
 from churnlab.session import materialize, run_zone, zone_for
-from churnlab.sources.tables import EVENT_TABLES, load_event_tables, read_table
+from churnlab.sources.published import latest, publish
+from churnlab.sources.tables import EVENT_TABLES, EventTables, load_event_tables, read_table
 
 
 def retention_run(spark: SparkSession, source_dir: str, probabilities: str = STANDIN, **kw) -> RetentionRun:
@@ -29,6 +32,14 @@ def retention_run(spark: SparkSession, source_dir: str, probabilities: str = STA
                         probabilities=probabilities, **kw)
 
 
+def published_address(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where the jobs over ``source_dir`` publish: ``mart``, ``rfm_base``, ``raw``, ``tweet_events`` and others.
+
+    Read it with :func:`churnlab.sources.published.read_published`.
+    """
+    return f"{zone_for(spark, source_dir, 'published')}/{name}"
+
+
 # --- RFM ------------------------------------------------------------------
 def rfm(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return R.rfm(read_table(spark, source_dir, "purchases"), as_of)
@@ -43,7 +54,10 @@ def mention_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_base(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return retention_run(spark, source_dir, config=RetentionConfig(as_of=as_of)).rfm_base
+    """Activity per buyer, published in place of the previous table."""
+    e = load_event_tables(spark, source_dir)
+    base = R.rfm_base(e.purchases, e.support_tickets, e.social_mentions, as_of)
+    return publish(spark, published_address(spark, source_dir, "rfm_base"), lambda folder: materialize(base, f"{folder}/rfm_base"))
 
 
 def lapsed_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -355,66 +369,71 @@ def proxy_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def adapt_tweets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the tweet dump as the three event tables, in place of earlier ones; row counts."""
     from churnlab.sources.tables import table_path
     from churnlab.sources.tweets import adapt_tweets as adapt
 
-    base = run_zone(spark, source_dir, "tweets")
-    return materialize(adapt(spark, table_path(source_dir, "tweets"), f"{base}/raw"), f"{base}/adapt_report")
+    source = table_path(source_dir, "tweets")
+    return publish(spark, published_address(spark, source_dir, "tweet_events"), lambda folder: materialize(adapt(spark, source, folder), f"{folder}/report"))
 
 
 # --- ingest, publishing, whole runs ----------------------------------------
 def ingest_event_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate the uploaded files and publish them as the raw zone, in place of the previous copy; rows per table."""
     from churnlab.sources.files import ingest_event_files as ingest
     from churnlab.sources.tables import table_path
 
     paths = {t: table_path(source_dir, t) for t in EVENT_TABLES}
-    return ingest(spark, paths, run_zone(spark, source_dir, "ingest") + "/raw")
+    return publish(spark, published_address(spark, source_dir, "raw"), lambda folder: ingest(spark, paths, folder))
 
 
-def _publish(run: RetentionRun) -> DataFrame:
-    from churnlab.plans.mart import publish_mart as publish
+def _publish(run: RetentionRun, address: str) -> DataFrame:
+    from churnlab.plans.mart import publish_mart as tables
 
-    return materialize(publish(run, f"{run.zone}/mart"), f"{run.zone}/mart_report")
+    return publish(run.spark, address, lambda folder: materialize(tables(run, folder), f"{folder}/report"))
 
 
 def publish_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(retention_run(spark, source_dir, MODEL))
+    """Publish the seven reporting tables together, in place of the earlier ones; rows per table."""
+    return _publish(retention_run(spark, source_dir, MODEL), published_address(spark, source_dir, "mart"))
 
 
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the reporting tables and check them against the acceptance rules."""
     from churnlab.plans.mart import quality_checks as checks
 
     run = retention_run(spark, source_dir, MODEL)
-    _publish(run)
+    address = published_address(spark, source_dir, "mart")
+    _publish(run, address)
     raw = {t: getattr(run.events, t) for t in EVENT_TABLES}
-    return checks(spark, f"{run.zone}/mart", raw)
+    return checks(spark, latest(spark, address), raw)
 
 
 def retention_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw events -> features -> models -> health -> value -> actions -> scenarios -> mart; rows of every stage's table."""
     run = retention_run(spark, source_dir, MODEL)
-    published = _publish(run)
+    published = _publish(run, published_address(spark, source_dir, "mart"))
     return _row_counts({**{t: getattr(run.events, t) for t in EVENT_TABLES}, "rfm_base": run.rfm_base, "sentiment": run.sentiment}).unionByName(published)
 
 
 def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Adapt the support-tweet dump to event tables, run the whole batch on them, return the quality report."""
     from churnlab.plans.mart import quality_checks as checks
-    from churnlab.sources.tables import EventTables, table_path
+    from churnlab.sources.tables import table_path
     from churnlab.sources.tweets import adapt_tweets as adapt
 
     base = run_zone(spark, source_dir, "tweet_run")
     adapt(spark, table_path(source_dir, "tweets"), f"{base}/raw").collect()
     events = EventTables(*(spark.read.parquet(f"{base}/raw/{t}") for t in EVENT_TABLES))
     run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "tweet_models"))
-    _publish(run)
-    return checks(spark, f"{base}/mart", {t: getattr(events, t) for t in EVENT_TABLES})
+    address = published_address(spark, source_dir, "tweet_mart")
+    _publish(run, address)
+    return checks(spark, latest(spark, address), {t: getattr(events, t) for t in EVENT_TABLES})
 
 
 def _synthetic_events(spark, source_dir, base, n, seed):
     """Written synthetic tables of ``n`` customers (default: as many as bought anything, but at least 800)."""
     from churnlab.sources.generate import generate_dataset, patterns
-    from churnlab.sources.tables import EventTables
 
     given = load_event_tables(spark, source_dir)
     n = n or max(800, given.purchases.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().count())
@@ -441,8 +460,9 @@ def synthetic_retention_run(spark: SparkSession, source_dir: str, n: int | None
     events = _synthetic_events(spark, source_dir, base, n, seed)
     raw = {t: getattr(events, t) for t in EVENT_TABLES}
     run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "synthetic_models"))
-    published = _publish(run)
-    broken = [r["rule"] for r in checks(spark, f"{base}/mart", raw).where(~F.col("passed")).collect()]
+    address = published_address(spark, source_dir, "synthetic_mart")
+    published = _publish(run, address)
+    broken = [r["rule"] for r in checks(spark, latest(spark, address), raw).where(~F.col("passed")).collect()]
     if broken:
         raise ValueError(f"the published tables break the rules {broken}")
     return _row_counts(raw).unionByName(published)
@@ -506,3 +526,85 @@ def tweet_ticket_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-purchase cohorts and the share of each still buying in each later month."""
     return R.retention_cohorts(read_table(spark, source_dir, "purchases"))
+
+
+# --- looking back -----------------------------------------------------------
+def segment_migration(spark: SparkSession, source_dir: str, first: str = "2025-03-01", months: int = 13) -> DataFrame:
+    """Customers moving between health segments from one month start to the next."""
+    from churnlab.operators import history as H
+
+    zone = run_zone(spark, source_dir, "migration")
+    states = materialize(H.states(load_event_tables(spark, source_dir), H.month_starts(first, months)), f"{zone}/states")
+    return H.segment_moves(materialize(H.health_over_time(states), f"{zone}/health_over_time"))
+
+
+def lapse_after_contact(spark: SparkSession, source_dir: str, until: str = "2025-12-01") -> DataFrame:
+    """Whether customers go quiet more often after a negative contact than after a positive one."""
+    from churnlab.operators.history import lapse_after_contact as lapse
+
+    return lapse(load_event_tables(spark, source_dir), until)
+
+
+def as_it_stood(spark: SparkSession, source_dir: str, day: str) -> RetentionRun:
+    """The batch as of ``day``, from the events dated on or before it."""
+    events = load_event_tables(spark, source_dir)
+    until = EventTables(*(getattr(events, t).where(F.col("date") <= F.lit(day).cast("date")) for t in EVENT_TABLES))
+    return RetentionRun(spark, until, run_zone(spark, source_dir, f"as_of_{day}"), config=RetentionConfig(as_of=day))
+
+
+def _bought_after(spark, source_dir, day, days=90):
+    """``customer_id`` and ``later_spend`` of everyone with a purchase in the ``days`` after ``day``."""
+    start = F.lit(day).cast("date")
+    later = read_table(spark, source_dir, "purchases").where((F.col("date") > start) & (F.col("date") <= F.date_add(start, days)))
+    return R.transactions_summary(later).select("customer_id", F.col("total_spend").alias("later_spend"))
+
+
+def churn_backtest(spark: SparkSession, source_dir: str, trained_at: str = "2025-09-02", scored_at: str = "2025-12-01",
+                   candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+    """Churn models fitted on what customers of an earlier day did next, scoring the customers of a later day.
+
+    The scores and each model's metrics are published as ``churn_backtest``.
+    """
+    from churnlab.operators import models as M
+
+    def snapshot(day: str) -> DataFrame:
+        later = _bought_after(spark, source_dir, day)
+        found = as_it_stood(spark, source_dir, day).features.drop("churned").join(later, "customer_id", "left")
+        return found.withColumn("churned", F.col("later_spend").isNull().cast("int"))
+
+    def write(folder: str) -> DataFrame:
+        scored = materialize(M.backtest(snapshot(trained_at), snapshot(scored_at), candidates=candidates), f"{folder}/scores")
+        materialize(M.model_metrics(scored, candidates), f"{folder}/metrics")
+        return scored
+
+    return publish(spark, published_address(spark, source_dir, "churn_backtest"), write)
+
+
+def policy_backtest(spark: SparkSession, source_dir: str, day: str = "2025-12-01") -> DataFrame:
+    """Per action recommended on ``day``: how many customers then stopped buying, and what the others spent."""
+    later = _bought_after(spark, source_dir, day)
+    known = as_it_stood(spark, source_dir, day).actions.select("customer_id", "next_best_action", "churn_probability", "expected_net_value")
+    lapsed = F.count_if(F.col("later_spend").isNull())
+    return known.join(later, "customer_id", "left").groupBy("next_best_action").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("churn_probability").alias("avg_churn_probability"),
+        F.sum("expected_net_value").alias("expected_net_value"), lapsed.alias("lapsed_customers"),
+        (lapsed / F.count(F.lit(1))).alias("lapse_share"), F.coalesce(F.sum("later_spend"), F.lit(0.0)).alias("later_spend"))
+
+
+def churn_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted against observed churn per decile of the fitted model's probabilities."""
+    from churnlab.operators.models import calibration
+
+    run = retention_run(spark, source_dir, MODEL)
+    return calibration(run.predictions.join(run.models.split.select("customer_id", "split"), "customer_id"))
+
+
+def repair_event_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the event tables with ids written alike and without double postings, and the rows set aside; counts per table."""
+    from churnlab.sources.repair import repair_table
+
+    def write(folder: str) -> DataFrame:
+        counts = [repair_table(read_table(spark, source_dir, t), t, folder) for t in EVENT_TABLES]
+        return materialize(reduce(DataFrame.unionByName, counts), f"{folder}/report")
+
+    return publish(spark, published_address(spark, source_dir, "repaired_events"), write)

@@ -14,18 +14,23 @@ NULL_TOKENS = ("NA", "N/A", "null", "None", "")
 NUMBERS = ("amount", "purchase_freq_hint", "resolution_time_hours")
 
 
-def csv_scan(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
-    """CSV with a header, every column as text; quoted fields may span lines."""
-    df = spark.read.csv(path, header=True, multiLine=True, escape='"')
+def csv_scan(spark: SparkSession, path: str, null_tokens=NULL_TOKENS, multi_line: bool = False) -> DataFrame:
+    """CSV with a header, every column as text.
+
+    ``multi_line`` is for files whose quoted fields span lines; each of them is
+    read by one task. Without it such a field breaks its row in two, and the
+    second part has no valid date, so that the file is rejected when it lands.
+    """
+    df = spark.read.csv(path, header=True, multiLine=multi_line, escape='"')
     for c in df.columns:
         df = df.withColumn(c, F.when(F.col(c).isin(list(null_tokens)), F.lit(None)).otherwise(F.col(c)))
     return df
 
 
-def scan(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet or CSV (by extension); a missing file is a FileNotFoundError."""
+def scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Parquet or CSV (by extension, see :func:`csv_scan`); a missing file is a FileNotFoundError."""
     try:
-        df = csv_scan(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+        df = csv_scan(spark, path, multi_line=multi_line) if path.endswith(".csv") else spark.read.parquet(path)
         df.schema
     except Exception as exc:
         raise FileNotFoundError(f"input file not found or unreadable: {path}") from exc
@@ -74,7 +79,8 @@ def normalize_dates(name: str, df: DataFrame, fmt: str | None = None) -> DataFra
     return out
 
 
-def ingest_event_files(spark: SparkSession, paths: dict[str, str], raw_zone: str, fmt: str | None = None) -> DataFrame:
+def ingest_event_files(spark: SparkSession, paths: dict[str, str], raw_zone: str, fmt: str | None = None,
+                       multi_line: bool = False) -> DataFrame:
     """Validate all three files first, then land each in ``raw_zone``; one row per table with rows written.
 
     Rows are not dropped, deduplicated or trimmed. Rows written are counted on
@@ -82,7 +88,7 @@ def ingest_event_files(spark: SparkSession, paths: dict[str, str], raw_zone: str
     """
     frames = {}
     for name in EVENT_TABLES:
-        df = scan(spark, paths[name])
+        df = scan(spark, paths[name], multi_line)
         validate_columns(name, df)
         frames[name] = normalize_dates(name, cast_numbers(name, df), fmt)
     counts = []

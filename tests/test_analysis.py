@@ -87,3 +87,21 @@ def test_approx_distinct_within_two_percent(spark, sf01):
         exact = spark.read.parquet(f"{sf01}/{t}.parquet").where(F.col("customer_id").isNotNull()) \
             .select("customer_id").distinct().count()
         assert abs(v - exact) <= 0.02 * exact
+
+
+def test_resamples_are_as_large_as_their_bucket(spark, monkeypatch):
+    # Twenty buckets of the same made-up values, each split into several groups: twenty seeds in one run.
+    monkeypatch.setattr(AN, "_GROUP_ROWS", 40)
+    rng = np.random.default_rng(3)
+    x = rng.lognormal(0, 1, 250)
+    rows = [(f"b{b}", f"{b}-{i}", float(v), 1.0) for b in range(20) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "bucket string, id string, value double, one double")
+    runs = AN.resampled_means(df, "bucket", "id", "value", 400, 1).toPandas()
+    assert len(runs) == 20 * 400
+    assert runs["mean"].mean() == pytest.approx(x.mean(), rel=0.01)
+    means = np.sort(x[rng.integers(0, len(x), (20_000, len(x)))].mean(axis=1))
+    for tail in (0.025, 0.975):
+        ends = np.searchsorted(means, runs.groupby("bucket")["mean"].quantile(tail)) / len(means)
+        assert np.mean(np.abs(ends - tail) <= 0.02) >= 0.9
+    again = AN.resampled_means(df.repartition(7), "bucket", "id", "value", 400, 1).toPandas()
+    assert sorted(map(tuple, again.values)) == sorted(map(tuple, runs.values))

@@ -51,11 +51,33 @@ def test_csv_round_trip(spark, tmp_path):
     rows = [("A", "2026-01-01", "fast, really\nfast"), ("B", "2026-01-02", "NA")]
     spark.createDataFrame(rows, "customer_id string, date string, text string").coalesce(1) \
         .write.option("header", True).option("escape", '"').csv(str(tmp_path / "t"))
-    back = FI.csv_scan(spark, str(tmp_path / "t"))
+    back = FI.csv_scan(spark, str(tmp_path / "t"), multi_line=True)
     got = sorted(back.collect(), key=lambda r: r["customer_id"])
     assert got[0]["text"] == "fast, really\nfast" and got[1]["text"] is None
 
 
+def test_line_breaks_in_fields_need_the_option(spark, tmp_path):
+    # Made-up uploads; one ticket's text spans two lines.
+    texts = {"purchases": "customer_id,date,amount\nA,2026-01-01,1\n", "social_mentions": "customer_id,date,text\nA,2026-01-01,hi\n",
+             "support_tickets": 'customer_id,date,text\nA,2026-01-01,"slow,\nvery slow"\n'}
+    paths = {name: str(tmp_path / f"{name}.csv") for name in texts}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    with pytest.raises(ValueError, match="support_tickets.*date"):
+        FI.ingest_event_files(spark, paths, str(tmp_path / "raw"))
+    FI.ingest_event_files(spark, paths, str(tmp_path / "raw"), multi_line=True).collect()
+    assert spark.read.parquet(str(tmp_path / "raw/support_tickets")).first()["text"] == "slow,\nvery slow"
+
+
+def test_csv_sink_can_be_read_again(spark, tmp_path):
+    # Made-up rows with the characters that CSV has to quote.
+    rows = [("A", 'say "hi", twice'), ("B", "two\nlines"), ("C", None)]
+    FI.write_table(spark.createDataFrame(rows, "id string, text string"), str(tmp_path / "out"), "csv")
+    assert sorted(map(tuple, FI.csv_scan(spark, str(tmp_path / "out"), multi_line=True).collect())) == rows
+    with pytest.raises(ValueError, match="xlsx"):
+        FI.write_table(spark.range(1), str(tmp_path / "out"), "xlsx")
+
+
 def test_csv_numbers_land_as_numbers(spark, tmp_path):
     # Made-up uploads; the last one has a word for an amount.
     heads = {"purchases": "customer_id,date,amount\nA,2026-01-01,12.50\nB,2026-01-02,NA\n",

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.functions import ranking
 from churnlab.functions.ranking import exact_quantiles, exact_quantiles_of, ranked
 
 
@@ -43,3 +44,16 @@ def test_quantiles_of_several_measures_do_not_mix(spark):
     df = spark.createDataFrame([(1, 10.0, None), (2, None, None), (4, 30.0, None)], "a int, b double, c double")
     got = exact_quantiles_of(df, [(F.col("a"), {"a50": 0.5, "a75": 0.75}), (F.col("c"), {"c50": 0.5}), (F.col("b"), {"b0": 0.0, "b50": 0.5})])
     assert got.first().asDict() == {"a50": 2.0, "a75": 3.0, "c50": None, "b0": 10.0, "b50": 20.0}
+
+
+@pytest.mark.parametrize("shape", ["skewed", "ties", "tiny"])
+def test_quantiles_without_sorting_match_numpy(spark, monkeypatch, shape):
+    # A coarse sketch, so that brackets hold many values and some miss.
+    monkeypatch.setattr(ranking, "_ACCURACY", 20)
+    monkeypatch.setattr(ranking, "_INSIDE", 10**9)
+    rng = np.random.default_rng(11)
+    values = {"skewed": rng.lognormal(0, 4, 5000), "ties": rng.integers(0, 3, 5000) * 1.5, "tiny": np.array([3.0, -1.0])}[shape]
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)] * 4000, "v double").repartition(5)
+    qs = {f"q{i}": q for i, q in enumerate((0.0, 0.001, 0.33, 0.5, 0.66, 0.75, 0.999, 1.0))}
+    got = exact_quantiles(df, F.col("v"), qs).first().asDict()
+    assert got == pytest.approx({k: float(np.quantile(values, q)) for k, q in qs.items()}, rel=1e-12)
