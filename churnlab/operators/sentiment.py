@@ -8,6 +8,8 @@ of those multiples and divided once, so a mean that sits on a rule threshold
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from churnlab.config import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS
 from churnlab.functions.stats import lit, scalars, spread
 
+log = logging.getLogger(__name__)
+
 TEXT_COLUMNS = ("customer_id", "date", "text")
 SENTIMENT_COLUMNS = ("sentiment_mean", "sentiment_min", "sentiment_max", "sentiment_recent_mean", "sentiment_trend")
 SCORE_UNIT = 2520  # least common multiple of 1..10
@@ -120,10 +124,28 @@ def fit_text_classifier(labelled: DataFrame, seed: int = 42, at_most: int = FIT_
     return Pipeline(stages=steps).fit(sample)
 
 
+def load_text_classifier(path: str) -> PipelineModel | None:
+    """The classifier saved at ``path``; None, with a warning, if there is none that loads."""
+    try:
+        return PipelineModel.load(path)
+    except Exception as exc:
+        log.warning("texts are scored by keywords, as the classifier at %s did not load: %s", path, exc)
+        return None
+
+
+def without_keywords(text: Column) -> Column:
+    """The text without the words that hold a sentiment keyword."""
+    return F.regexp_replace(text, rf"(?iu)\p{{L}}*({'|'.join(POSITIVE_KEYWORDS + NEGATIVE_KEYWORDS)})\p{{L}}*", " ")
+
+
 def keyword_labels(texts: DataFrame) -> DataFrame:
-    """Texts whose keywords lean one way, with that as their ``label``."""
+    """Texts whose keywords lean one way, with that as their ``label`` and the keywords taken out.
+
+    A classifier fitted on them has to learn how happy and unhappy customers
+    write otherwise, so it can judge texts without any keyword.
+    """
     scored = keyword_sentiment(texts).where("sentiment_score <> 0")
-    return scored.select("text", (F.col("sentiment_score") > 0).cast("double").alias("label"))
+    return scored.select(without_keywords(F.col("text")).alias("text"), (F.col("sentiment_score") > 0).cast("double").alias("label"))
 
 
 def score_texts(texts: DataFrame, classifier: PipelineModel | None = None) -> tuple[DataFrame, str]:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,12 +97,13 @@ def model_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all texts with a text classifier.
 
     ``spark.churnlab.sentimentModel`` may name a saved pipeline of
-    :func:`churnlab.operators.sentiment.fit_text_classifier`. Without it, one is
-    fitted on the texts whose keywords lean one way and judges the others too.
+    :func:`churnlab.operators.sentiment.fit_text_classifier`; if it can't be
+    loaded, keywords score the texts. Without the setting, a classifier is
+    fitted on what else stands in texts whose keywords lean one way.
     """
     texts = _texts(spark, source_dir)
     saved = spark.conf.get("spark.churnlab.sentimentModel", None)
-    classifier = PipelineModel.load(saved) if saved else S.fit_text_classifier(S.keyword_labels(texts))
+    classifier = S.load_text_classifier(saved) if saved else S.fit_text_classifier(S.keyword_labels(texts))
     return S.score_texts(texts, classifier)[0]
 
 
@@ -608,3 +608,10 @@ def repair_event_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         return materialize(reduce(DataFrame.unionByName, counts), f"{folder}/report")
 
     return publish(spark, published_address(spark, source_dir, "repaired_events"), write)
+
+
+def campaign_contact_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whom to contact so that each budget brings the most net value."""
+    from churnlab.operators.contacts import contact_lists
+
+    return contact_lists(_actions(spark, source_dir))

@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from churnlab.operators import sentiment as S
+from churnlab.operators.models import roc_auc
 from churnlab.plans import jobs
 
 
@@ -36,8 +38,27 @@ def test_keywords_without_a_classifier(texts):
     assert engine == "keyword" and "sentiment_score" in scored.columns
 
 
-def test_job_agrees_with_clear_keywords(spark, sf001):
+def test_a_classifier_that_will_not_load_leaves_it_to_keywords(texts, tmp_path):
+    assert S.load_text_classifier(str(tmp_path / "nothing")) is None
+    assert S.score_texts(texts, S.load_text_classifier(str(tmp_path / "nothing")))[1] == "keyword"
+
+
+def test_words_with_keywords_are_taken_out(spark):
+    rows = spark.createDataFrame([("Dissatisfied, SLOW reply: unresolved!",), ("Steadfastly kind",)], "text string")
+    assert [r[0].split() for r in rows.select(S.without_keywords(F.col("text"))).collect()] == [[",", "reply:", "!"], ["kind"]]
+
+
+def test_held_out_texts_are_told_apart_without_their_keywords(spark, sf01):
+    """Fitted on one half of the distinct texts, the classifier ranks the other half's mood with all keywords masked."""
+    every = S.keyword_labels(S.text_events(*(spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("support_tickets", "social_mentions")))).distinct()
+    half = F.xxhash64("text") % 2 == 0
+    judged, _ = S.score_texts(every.where(~half), S.fit_text_classifier(every.where(half)))
+    auc = roc_auc(judged, "label", "sentiment_score").first()["roc_auc"]
+    assert auc >= 0.8
+
+
+def test_job_agrees_with_most_clear_keywords(spark, sf001):
     scored = jobs.model_sentiment(spark, sf001)
     both = S.keyword_sentiment(scored.select("customer_id", "date", "text", scored.sentiment_score.alias("by_model"))).where("sentiment_score <> 0")
     rows = both.select("by_model", "sentiment_score").collect()
-    assert sum((r.by_model > 0) == (r.sentiment_score > 0) for r in rows) >= 0.9 * len(rows)
+    assert sum((r.by_model > 0) == (r.sentiment_score > 0) for r in rows) >= 0.8 * len(rows)
