@@ -8,8 +8,8 @@ carry their bullet or number, and table cells are padded to aligned columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -36,10 +36,18 @@ ENDS = {
     "tfoot": (("tr", "tbody", "thead"), ("table",)), "body": (("head",), ()),
     "option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select", "datalist")),
 }
-#: Cells are padded to the widest cell of their column, but to no more than this.
-WIDEST_PAD = 60
+#: Cells are padded to the widest cell of their column. In a table that this would make this many times as large as its
+#: text, they are padded to no more than so many characters, so that a page's text grows in proportion to its source.
+LARGEST_PADDING, WIDEST_PAD = 32, 60
+#: Levels up to which lists are indented, for the same reason.
+DEEPEST = 20
+#: Most columns and rows that one cell spans, as in browsers, and the columns up to which cells of earlier rows are kept clear.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE)
+_GONE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.IGNORECASE)
+_WHOLE = re.compile("-?[0-9]{1,9}")
+_BACKWARDS = re.compile("\0([0-9]+):([0-9]+)\0")
 
 
 class Box:
@@ -74,17 +82,59 @@ class Box:
         return self.lines
 
 
+class Element:
+    """An open element: whether it takes all that is in it away, whether texts in it are visible, whether it shows its summary only."""
+
+    __slots__ = ("tag", "gone", "visible", "folded")
+
+    def __init__(self, tag: str, gone: bool, visible: bool, folded: bool) -> None:
+        self.tag, self.gone, self.visible, self.folded = tag, gone, visible, folded
+
+
+class List:
+    """A list while it is filled: the number of its next item, if it has numbers, and which reversed list it is, if it is one."""
+
+    def __init__(self, number: int | None, backwards: int | None = None) -> None:
+        self.number, self.backwards = number, backwards
+
+
 class Page(HTMLParser):
     """Builds the open elements as tags arrive and writes what is visible into boxes."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # name, and whether it hides what is in it
-        self.count: Counter[str] = Counter()
+        self.open: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the open elements of each name stand
         self.hidden = 0
         self.boxes = [Box()]
-        self.tables: list[list[list[list[str]]]] = []
-        self.items: list[int | None] = []
+        self.tables: list[list[list[tuple[list[str], int, int]]]] = []
+        self.spans: list[tuple[int, int]] = []  # columns and rows of the open cells
+        self.items: list[List] = []
+        self.backwards: list[int] = []  # items of each reversed list so far
+
+    # A tag, comment or declaration that never ends takes the rest of the page, or else what is up to the next bracket, with it.
+    def _to_its_end(self, start: int, end: int) -> int:
+        if end >= 0:
+            return end
+        close = self.rawdata.find(">", start + 1)
+        return len(self.rawdata) if close < 0 else close + 1
+
+    def parse_starttag(self, i: int) -> int:
+        return self._to_its_end(i, super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._to_its_end(i, super().parse_endtag(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self._to_its_end(i, super().parse_pi(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_html_declaration(self, i: int) -> int:
+        section = self.rawdata.startswith("<![", i)
+        return self._to_its_end(i, self.parse_bogus_comment(i) if section else super().parse_html_declaration(i))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = dict(attrs)
@@ -93,24 +143,35 @@ class Page(HTMLParser):
         ended, within = ENDS.get(tag, ((), ()))
         if tag in BLOCKS:
             ended, within = (*ended, "p"), (*within, "td", "th", "table", "button")
-        while any(self.count[t] for t in ended) and (found := self._open(ended, within)) is not None:
+        while (found := self._open(ended, within)) is not None:
             self._close(found)
         if tag in VOID:
-            if not self.hidden and tag in ("br", "hr"):
+            if self._shown() and tag in ("br", "hr"):
                 self.boxes[-1].end_line(forced=tag == "br" and bool(self.boxes[-1].line))
             return
-        hides = tag in UNSEEN or "hidden" in given or bool(_HIDING.search(given.get("style") or ""))
-        hides |= any(self.count[whole] and tag in parts for whole, parts in UNDRAWN.items())
-        hides |= bool(self.count["svg"]) and (given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse"))
-        self.open.append((tag, hides))
-        self.count[tag] += 1
-        self.hidden += hides
+        style = given.get("style") or ""
+        gone = tag in UNSEEN or "hidden" in given or bool(_GONE.search(style)) or tag == "dialog" and "open" not in given
+        gone |= any(self.places[whole] and tag in parts for whole, parts in UNDRAWN.items())
+        gone |= bool(self.places["svg"]) and given.get("display") == "none"
+        gone |= bool(self.open) and self.open[-1].folded and tag != "summary"
+        visible = self.open[-1].visible if self.open else True
+        if said := _VISIBILITY.search(style):
+            visible = said[1].lower() == "visible"
+        elif self.places["svg"] and given.get("visibility"):
+            visible = given["visibility"] == "visible"
+        self.places[tag].append(len(self.open))
+        self.open.append(Element(tag, gone, visible, tag == "details" and "open" not in given))
+        self.hidden += gone
         if not self.hidden:
             self._begin(tag, given)
 
+    def _shown(self) -> bool:
+        """Whether a text at this place is seen."""
+        return not self.hidden and (not self.open or self.open[-1].visible and not self.open[-1].folded)
+
     def _end_head(self) -> None:
         """Close the head if it is the innermost open element: authors may leave out its end tag."""
-        if self.open and self.open[-1][0] == "head":
+        if self.open and self.open[-1].tag == "head":
             self._close(len(self.open) - 1)
 
     def _begin(self, tag: str, given: dict[str, str | None]) -> None:
@@ -119,54 +180,67 @@ class Page(HTMLParser):
             box.end_line(apart=tag in APART and not (tag in ("ul", "ol") and self.items))
         elif self._is_label(tag) or tag == "tspan" and not given.keys().isdisjoint(("x", "y", "dy")):
             box.end_line()
-        elif tag == "mtd" or len(self.open) > 1 and self.open[-2][0] == "mfrac":
+        elif tag == "mtd" or len(self.open) > 1 and self.open[-2].tag == "mfrac":
             box.write(" ")  # cells and the parts of a fraction stand apart
-        if tag in ("ul", "ol", "menu"):
-            start = given.get("start") or "1"
-            self.items.append(int(start) if tag == "ol" and re.fullmatch("-?[0-9]{1,9}", start) else 1 if tag == "ol" else None)
+        if tag == "ol":
+            start = whole(given.get("start"))
+            backwards = "reversed" in given
+            if backwards and start is None:
+                self.backwards.append(0)
+            self.items.append(List(1 if start is None else start, (len(self.backwards) - 1 if start is None else -1) if backwards else None))
+        elif tag in ("ul", "menu"):
+            self.items.append(List(None))
         elif tag == "li":
-            number = self.items[-1] if self.items else None
-            box.lead = "  " * max(0, min(len(self.items), 20) - 1) + ("- " if number is None else f"{number}. ")
-            if number is not None:
-                self.items[-1] = number + 1
+            box.lead = "  " * max(0, min(len(self.items), DEEPEST) - 1) + self._mark(whole(given.get("value")))
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in CELLS and self.tables:
             self.boxes.append(Box())
+            self.spans.append((min(max(whole(given.get("colspan")) or 1, 1), MOST_COLUMNS), min(max(whole(given.get("rowspan")) or 1, 1), MOST_ROWS)))
+
+    def _mark(self, value: int | None) -> str:
+        """The bullet or number of the next list item; ``value`` is the number it asks for."""
+        current = self.items[-1] if self.items else List(None)
+        if current.number is None:
+            return "- "
+        if value is not None:
+            current.number, current.backwards = value, None if current.backwards is None else -1
+        elif current.backwards is not None and current.backwards >= 0:  # counts down to 1, so the number is known at the end
+            self.backwards[current.backwards] += 1
+            return f"\0{current.backwards}:{self.backwards[current.backwards]}\0. "
+        number = current.number
+        current.number += 1 if current.backwards is None else -1
+        return f"{number}. "
 
     def _is_label(self, tag: str) -> bool:
         """Whether an element that is no block has a line of its own: a choice, or a text placed in a drawing."""
-        return tag in ("option", "optgroup") or tag == "text" and self.count["svg"] > 0
+        return tag in ("option", "optgroup") or tag == "text" and bool(self.places["svg"])
 
     def _open(self, tags: Sequence[str], within: Sequence[str]) -> int | None:
         """The place of the innermost open element of ``tags``, unless one of ``within`` comes first."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                return i
-            if self.open[i][0] in within:
-                return None
-        return None
+        found, limit = (max((self.places[t][-1] for t in names if self.places[t]), default=-1) for names in (tags, within))
+        return found if found >= 0 and found >= limit else None
 
     def handle_endtag(self, tag: str) -> None:
-        if self.count[tag] and (found := self._open((tag,), () if tag in ("table", "body", "html") else ("table",))) is not None:
+        if (found := self._open((tag,), () if tag in ("table", "body", "html") else ("table",))) is not None:
             self._close(found)
 
     def _close(self, place: int) -> None:
         while len(self.open) > place:
-            tag, hides = self.open.pop()
-            self.count[tag] -= 1
+            element = self.open.pop()
+            self.places[element.tag].pop()
             if not self.hidden:
-                self._end(tag)
-            self.hidden -= hides
+                self._end(element.tag)
+            self.hidden -= element.gone
 
     def _end(self, tag: str) -> None:
         if tag in CELLS and self.tables:
-            lines = self.boxes.pop().done()
+            cell = (self.boxes.pop().done(), *self.spans.pop())
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(lines)
+            self.tables[-1][-1].append(cell)
             return
         box = self.boxes[-1]
         if tag in BLOCKS:
@@ -186,9 +260,10 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\r\f"):
             self._end_head()
-        if self.hidden:
+        if not self._shown():
             return
-        if self.count["pre"] or self.count["textarea"]:
+        data = data.replace("\0", "")
+        if self.places["pre"] or self.places["textarea"]:
             first, *more = data.split("\n")
             self.boxes[-1].line.append(first)
             for line in more:
@@ -200,21 +275,58 @@ class Page(HTMLParser):
     def text(self) -> str:
         self.close()
         self._close(0)
-        return "\n".join(self.boxes[0].done())
-
-
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """The lines of a table whose cells are lists of lines; columns are two spaces apart."""
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            if i == len(widths):
-                widths.append(0)
-            widths[i] = max([widths[i], *(min(len(x), WIDEST_PAD) for x in cell)])
+        return _BACKWARDS.sub(lambda m: str(self.backwards[int(m[1])] - int(m[2]) + 1), "\n".join(self.boxes[0].done()))
+
+
+def whole(text: str | None) -> int | None:
+    """The whole number that an attribute gives, if it does."""
+    text = (text or "").strip()
+    return int(text) if _WHOLE.fullmatch(text) else None
+
+
+def columns(rows: list[list[tuple[list[str], int, int]]]) -> Iterator[list[tuple[int, int]]]:
+    """Per row, the first column of each cell and how many it spans, clear of cells that reach down from earlier rows."""
+    taken: dict[int, int] = {}  # column: the row up to which it is taken
+    for r, row in enumerate(rows):
+        at, places = 0, []
+        for _, wide, high in row:
+            while taken.get(at, 0) > r:
+                at += 1
+            places.append((at, wide))
+            if high > 1:
+                taken.update((c, r + high) for c in range(at, min(at + wide, MOST_COLUMNS)))
+            at += wide
+        yield places
+
+
+def aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """The lines of a table of cells (lines, columns, rows); columns are two spaces apart.
+
+    A cell over several columns makes none of them wider.
+    """
+    places = list(columns(rows))
+    widths = dict.fromkeys(sorted({at for row in places for at, _ in row}), 0)
+    for row, where in zip(rows, places):
+        for (lines, *_), (at, wide) in zip(row, where):
+            if wide == 1:
+                widths[at] = max([widths[at], *map(len, lines)])
+    size = sum(16 + len(line) for row in rows for lines, *_ in row for line in lines or [""])
+    if sum(widths.values()) * sum(max((len(lines) for lines, *_ in row), default=0) for row in rows) > LARGEST_PADDING * size:
+        widths = {at: min(width, WIDEST_PAD) for at, width in widths.items()}
+    starts, end = {}, 0
+    for at, width in widths.items():
+        starts[at] = end
+        end += width + 2
     out = []
-    for row in rows:
-        for parts in zip_longest(*row, fillvalue=""):
-            out.append("  ".join(part.ljust(width) for part, width in zip(parts, widths)).rstrip(" "))
+    for row, where in zip(rows, places):
+        for parts in zip_longest(*(lines for lines, *_ in row), fillvalue=""):
+            line, length = [], 0
+            for part, (at, _) in zip(parts, where):
+                if part:
+                    gap = max(starts[at] - length, 2 if length else 0)
+                    line += [" " * gap, part]
+                    length += gap + len(part)
+            out.append("".join(line).rstrip(" "))
     return out
 
 
@@ -226,7 +338,10 @@ def visible_text(html: str | None) -> str:
 
 
 def page_texts(pages: DataFrame, ids: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:
-    """One row per row of ``pages``: the id columns and ``text``. Null and broken HTML give what text there is, or an empty one."""
+    """One row per row of ``pages``: the id columns and ``text``. Null and broken HTML give what text there is, or an empty one.
+
+    An empty table gives an empty result.
+    """
 
     @F.pandas_udf("string")
     def render(sources: pd.Series) -> pd.Series:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.groups import values
 from churnlab.llm.pieces import SPACE, Pieces, read_model
+from churnlab.llm.rows import quoted
 from churnlab.session import staged
 
 #: Texts above this many characters are cut into chunks of about this size.
@@ -176,7 +177,7 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int = CHUNK) -> DataFra
 def encoded(docs: DataFrame, model: str | None = None, text: str = "text", out: str = "piece_ids", chunk: int = CHUNK) -> DataFrame:
     """All rows and columns of ``docs`` plus ``out``, the ids of the whole text; none for a null or empty one.
 
-    Rows need no unique id. A text of over ``chunk`` characters is spread over several tasks.
+    Rows need no unique id. An empty table gives an empty result. A text of over ``chunk`` characters is spread over several tasks.
     """
     proto = read_model(model)
 
@@ -190,7 +191,7 @@ def encoded(docs: DataFrame, model: str | None = None, text: str = "text", out:
     long = staged(docs.where(giant).select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_whole")), "giants")
     ids = encode_giants(long.select("_row", "_whole"), proto, chunk)
     names = [c for c in docs.columns if c != out]
-    return short.select(*names, out).unionByName(long.join(ids, "_row").select(*[F.col("_doc")[c].alias(c) for c in names], F.col("ids").alias(out)))
+    return short.select(*map(quoted, names), out).unionByName(long.join(ids, "_row").select(*[F.col("_doc")[c].alias(c) for c in names], F.col("ids").alias(out)))
 
 
 def decoded(rows: DataFrame, model: str | None = None, ids: str = "piece_ids", out: str = "decoded") -> DataFrame:

@@ -1,10 +1,10 @@
 """Token counts, kept in a cache so that no text is encoded twice.
 
 The cache is a table ``(tokenizer, digest, n_tokens)``: digests of the model
-file and of the text as the tokenizer normalises it. Bloom filters of repeated
-and of cached digests tell which texts may have a count already; only those
-are compared with the cache and with each other. The others are encoded where
-they lie.
+file and of the text as the tokenizer normalises it. Only digests are compared
+with the cache and with each other. Of each text without a count, one row is
+then picked out of the table and encoded where it lies, so no text is moved,
+and with a full cache none is read a second time.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm.bloom import blocked_filter, probe, probe_blocks, repeated_hashes, slot_count
-from churnlab.llm.groups import values, with_group
+from churnlab.llm.groups import as_row, values, with_group
 from churnlab.llm.pieces import SPACE, Pieces, read_model
+from churnlab.llm.rows import PLACE, at_places, placed, quoted
 from churnlab.session import staged
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -44,36 +44,34 @@ def token_counts(docs: DataFrame, model: str | None = None, cache: str | None =
 
     Counts are those of the library for the whole text, without begin and end
     tokens. ``cache`` names a table in shared storage that later calls extend;
-    without it only this call's own repeats are saved. Null counts as empty:
-    no bytes, no tokens. Equal counts that two runs append at once are harmless.
+    without it only this call's own repeats are saved. Null counts as empty: no
+    bytes, no tokens. An empty table gives an empty result. Equal counts that
+    two runs append at once are harmless.
     """
     proto = read_model(model)
     tokenizer = hashlib.sha256(proto).hexdigest()
-    whole = F.coalesce(F.col(text), F.lit(""))
-    digest = F.unhex(F.sha2(F.translate(whole, SPACE, " ").cast("binary"), 256)).alias("digest")
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         pieces = Pieces.load(proto)
         return pa.array([len(pieces.ids(t)) for t in values(texts)], pa.int64())
 
-    rows = staged(docs.select(*ids, F.octet_length(whole).cast("long").alias("n_bytes"), digest), "digests")
+    docs = placed(docs)
+    text = F.coalesce(F.col("doc")[text], F.lit(""))
+    digest = F.unhex(F.sha2(F.translate(text, SPACE, " ").cast("binary"), 256))
+    named = [F.col("doc")[c].alias(c) for c in ids]
+    rows = staged(docs.select(*named, *PLACE, F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")), "digests")
     total = rows.count()
     known = read_cache(docs.sparkSession, cache).where(F.col("tokenizer") == tokenizer)
     known = known.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    hashed, cached = rows.withColumn("_hash", F.xxhash64("digest")), known.withColumn("_hash", F.xxhash64("digest"))
-    slots, cached_slots = slot_count(total), slot_count(known.count())
+    sizes = staged(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("_size"), F.min(as_row(*PLACE)).alias("_at")), "distinct_texts")
 
-    texts = docs.select(digest, whole.alias("whole")).withColumn("_hash", F.xxhash64("digest"))
-    texts = probe(texts, "_hash", repeated_hashes(hashed, "_hash", slots), slots, "_again")
-    texts = probe_blocks(texts, "_hash", blocked_filter(cached, "_hash", cached_slots), cached_slots, "_cached")
-    maybe = F.col("_again") | F.col("_cached")
-    fresh = texts.where(maybe).groupBy("digest").agg(F.first("whole").alias("whole")).join(known, "digest", "left_anti")
-    missed = texts.where(~maybe).select("digest", "whole").unionByName(fresh)
-    missed = staged(missed.select(F.lit(tokenizer).alias("tokenizer"), "digest", count("whole").alias("n_tokens")), "token_counts")
+    missed = staged(sizes.join(known, "digest", "left_anti").select("digest", "_at.*"), "missed")
+    new = at_places(docs, missed.select(*PLACE), inside=True).select(*PLACE, count(text).alias("n_tokens"))
+    new = missed.join(new, list(PLACE)).select(F.lit(tokenizer).alias("tokenizer"), "digest", "n_tokens")
+    new = staged(new, "token_counts")
     if cache is not None:
-        missed.write.mode("append").parquet(cache)
+        new.write.mode("append").parquet(cache)
 
-    sizes = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("_size"))
-    counts = known.unionByName(missed.drop("tokenizer")).join(sizes, "digest")
-    return with_group(rows, staged(counts, "sizes"), "digest", "_size", total).select(*ids, "n_bytes", "n_tokens")
+    counts = known.unionByName(new.drop("tokenizer")).join(sizes.select("digest", "_size"), "digest")
+    return with_group(rows, staged(counts, "sizes"), "digest", "_size", total).select(*map(quoted, ids), "n_bytes", "n_tokens")
