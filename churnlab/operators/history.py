@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlab.config import HealthRules
 from churnlab.functions.columns import nan_to_null
-from churnlab.functions.stats import spread
+from churnlab.functions.stats import lit, scalars, spread
 from churnlab.operators.features import standin_probability
 from churnlab.operators.health import bounds, with_health
 from churnlab.operators.sentiment import SCORE_UNIT, keyword_score, keyword_units
@@ -127,3 +127,26 @@ def lapse_after_contact(events: EventTables, until: str, quiet_days: int = 90) -
     later = bought_between(F.col("bought"), F.date_add("date", 1), F.date_add("date", quiet_days))
     found = met.groupBy("source", "mood").agg(F.sum("n").alias("contacts"), F.sum(F.when(later, 0).otherwise(F.col("n"))).alias("lapsed_contacts"))
     return found.withColumn("lapse_share", F.col("lapsed_contacts") / F.col("contacts"))
+
+
+# --- words of customers who leave -----------------------------------------------
+def lapse_words(events: EventTables, until: str, days: int = 90) -> DataFrame:
+    """How often customers used each word in the ``days`` + 1 days up to ``until``, and how many of them then bought nothing for ``days`` days.
+
+    Customers wrote and bought in the first period. A word is an unbroken run of
+    letters in the lower-cased text, and a customer counts once for it. ``lift``
+    compares its lapsed share with that of all these customers; it is null if
+    nobody lapsed.
+    """
+    end = F.lit(until).cast("date")
+    now, next_days = F.col("date").between(F.date_sub(end, days), end), F.col("date").between(F.date_add(end, 1), F.date_add(end, days))
+    buyers = events.purchases.where(F.col("customer_id").isNotNull() & (now | next_days)).groupBy("customer_id").agg(
+        F.bool_or(now).alias("active"), (~F.bool_or(next_days)).cast("int").alias("lapsed")).where("active").drop("active")
+    texts = [getattr(events, t).where(F.col("text").isNotNull() & now).select("customer_id", "text") for t in ("support_tickets", "social_mentions")]
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    used = spread(texts[0].unionByName(texts[1])).select("customer_id", F.explode(words).alias("word")).distinct()
+    used = used.join(buyers, "customer_id")
+    counts = used.groupBy("word").agg(F.count(F.lit(1)).alias("customers"), F.sum("lapsed").alias("lapsed_customers"))
+    share = F.col("lapsed_customers") / F.col("customers")
+    everyone = scalars(used.select("customer_id", "lapsed").distinct(), share=F.avg("lapsed"))["share"]
+    return counts.where("word <> ''").withColumn("lapse_share", share).withColumn("lift", F.try_divide(share, lit(everyone)))

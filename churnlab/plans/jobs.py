@@ -615,3 +615,22 @@ def campaign_contact_list(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.operators.contacts import contact_lists
 
     return contact_lists(_actions(spark, source_dir))
+
+
+def lapse_words(spark: SparkSession, source_dir: str, until: str = "2025-12-01") -> DataFrame:
+    """Words that customers who then stop buying write more often than others."""
+    from churnlab.operators.history import lapse_words as words
+
+    return words(load_event_tables(spark, source_dir), until)
+
+
+def spend_forecast(spark: SparkSession, source_dir: str, learnt_at: str = "2025-09-02", day: str = "2025-12-01") -> DataFrame:
+    """What each customer will spend in the 90 days after ``day``, beside what they did spend."""
+    from churnlab.operators import forecast as FC
+
+    def snapshot(at: str) -> DataFrame:
+        recent = FC.recent_spend(read_table(spark, source_dir, "purchases"), at)
+        found = as_it_stood(spark, source_dir, at).features.join(recent, "customer_id", "left")
+        return found.join(_bought_after(spark, source_dir, at), "customer_id", "left").fillna(0)
+
+    return FC.spend_forecast(snapshot(learnt_at), snapshot(day)).select("customer_id", "forecast_spend", "later_spend")

@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from churnlab.config import DEFAULT_AS_OF
 from churnlab.functions.columns import exact_sum, nan_to_null
+from churnlab.functions.stats import scalars
 from churnlab.operators.sentiment import SCORE_UNIT, TEXT_COLUMNS, keyword_units
+from churnlab.session import materialize
 from churnlab.sources.files import parsed_date
+from churnlab.sources.published import publish, read_published, versions
 from churnlab.sources.tables import REQUIRED_COLUMNS
 from churnlab.sources.tweets import TICKET_COLUMNS, clean_tweets, tweets_to_tickets
 
@@ -57,11 +60,23 @@ def _changelog_writer(out_dir: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, changelog: str, key: str, schema_cols) -> DataFrame:
-    """The newest changelog row of every key (the state after the last committed batch)."""
+def latest_per_key(spark: SparkSession, out_dir: str, key: str, schema_cols) -> DataFrame:
+    """The newest changelog row of every key (the state after the last committed batch).
+
+    The result is published beside the changelog, so the next call reads that
+    and the batches after it instead of the whole log.
+    """
+    changelog, address = f"{out_dir}/changelog", f"{out_dir}/state"
     log = spark.read.option("basePath", changelog).parquet(f"{changelog}/batch_id=*")
-    newest = log.groupBy(key).agg(F.max_by(F.struct(*schema_cols), F.col("batch_id")).alias("_row"))
-    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in schema_cols])
+    if not versions(spark, address).isEmpty():
+        state = read_published(spark, address, "rows")
+        log = log.where(F.col("batch_id") > (scalars(state, upto=F.max("batch_id"))["upto"] or 0))
+        if log.isEmpty():
+            return state.select(key, *schema_cols)
+        log = state.unionByName(log)
+    newest = log.groupBy(key).agg(F.max_by(F.struct(*schema_cols), F.col("batch_id")).alias("_row"), F.max("batch_id").alias("batch_id"))
+    newest = newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in schema_cols], "batch_id")
+    return publish(spark, address, lambda folder: materialize(newest, f"{folder}/rows")).select(key, *schema_cols)
 
 
 def start_aggregate(agg: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -97,7 +112,7 @@ def rfm_stream(spark: SparkSession, purchases_path: str, out_dir: str, checkpoin
     """
     state = rfm_state(read_stream(spark, purchases_path, files_per_batch=files_per_batch))
     run_to_end(start_aggregate(state, f"{out_dir}/changelog", checkpoint))
-    current = latest_per_key(spark, f"{out_dir}/changelog", "customer_id", ["last_purchase", "frequency", "total"])
+    current = latest_per_key(spark, out_dir, "customer_id", ["last_purchase", "frequency", "total"])
     return rfm_from_state(current, as_of)
 
 
@@ -126,14 +141,14 @@ def sentiment_stream(spark: SparkSession, tickets_path: str, mentions_path: str,
     mentions = read_stream(spark, mentions_path, files_per_batch=files_per_batch).select(*TEXT_COLUMNS)
     state = sentiment_state(tickets.unionByName(mentions))
     run_to_end(start_aggregate(state, f"{out_dir}/changelog", checkpoint))
-    current = latest_per_key(spark, f"{out_dir}/changelog", "customer_id", ["text_rows", "units", "min_units", "max_units"])
+    current = latest_per_key(spark, out_dir, "customer_id", ["text_rows", "units", "min_units", "max_units"])
     return sentiment_from_state(current)
 
 
 # --- ingest ---------------------------------------------------------------
 def event_ingest_stream(spark: SparkSession, paths: dict[str, str], raw_zone: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Land each table's rows in ``raw_zone``; rows with a missing or bad date go to a quarantine.
+    """Land each table's rows in ``raw_zone`` as they came; rows with a missing or bad date go to a quarantine.
 
     File sinks in append mode commit each batch once through their metadata
     log, so a restart never lands a file twice. Returns rows landed and
@@ -145,10 +160,9 @@ def event_ingest_stream(spark: SparkSession, paths: dict[str, str], raw_zone: st
         missing = [c for c in REQUIRED_COLUMNS[name] if c not in src.columns]
         if missing:
             raise ValueError(f"{name}: missing required columns {missing}")
-        with_date = src.withColumn("_date", parsed_date(src))
-        good = with_date.where(F.col("_date").isNotNull()).withColumn("date", F.col("_date")).drop("_date")
-        bad = with_date.where(F.col("_date").isNull()).drop("_date").select(
-            F.lit(name).alias("table"), F.to_json(F.struct(*src.columns)).alias("row"))
+        dated = parsed_date(src).isNotNull()
+        good = src.where(dated)
+        bad = src.where(~dated).select(F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("row"))
         for df, sink in ((good, f"{raw_zone}/{name}"), (bad, f"{raw_zone}/_quarantine/{name}")):
             q = (df.writeStream.format("parquet").outputMode("append").option("path", sink)
                  .option("checkpointLocation", f"{checkpoint}/{sink.rsplit('/', 2)[-2]}_{sink.rsplit('/', 1)[-1]}")

@@ -17,7 +17,8 @@ from churnlab.llm.mixing import mixed
 from churnlab.llm.piece_scan import encoded
 from churnlab.llm.rows import PLACE, placed, without
 from churnlab.llm.simhash import near_copies
-from churnlab.session import staged
+from churnlab.llm.token_counts import token_counts
+from churnlab.session import staged, zone_root
 from churnlab.sources.tables import read_table
 
 IDS = ("doc_id", *PLACE)
@@ -66,3 +67,23 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, source_dir), name.replace(" ", "_"))
     return docs
+
+
+def report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents, characters and tokens that each stage kept and dropped; a stage that repeats documents drops a negative number."""
+    docs = read_table(spark, source_dir, "documents")
+    sizes = [("documents", *_size(docs))]
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, source_dir), name.replace(" ", "_"))
+        sizes.append((name, *_size(docs)))
+    dropped = [tuple(a - b for a, b in zip(before[1:], now[1:])) for before, now in zip([sizes[0], *sizes], sizes)]
+    rows = [(step, name, *kept, *gone) for step, ((name, *kept), gone) in enumerate(zip(sizes, dropped))]
+    return spark.createDataFrame(rows, "step int, stage string, documents long, characters long, tokens long, "
+                                       "documents_dropped long, characters_dropped long, tokens_dropped long")
+
+
+def _size(docs: DataFrame) -> tuple[int, int, int]:
+    """Documents, characters and tokens; tokens are counted once a text, however many stages keep it."""
+    counted = token_counts(docs.select("doc_id", "text"), cache=f"{zone_root(docs.sparkSession)}/token_counts")
+    documents, characters = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.char_length("text")), F.lit(0))).first()
+    return documents, characters, counted.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]

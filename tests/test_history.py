@@ -119,3 +119,38 @@ def test_calibration_equals_brute_force_with_ties(spark):
         mine = groups[r.split, r.decile]
         assert (r.customers, r.churned_customers) == (len(mine), sum(c for _, c in mine))
         assert r.mean_probability == pytest.approx(sum(p for p, _ in mine) / len(mine)) and r.churn_share == r.churned_customers / r.customers
+
+
+def test_lapse_words_equal_brute_force(spark):
+    draw, end = random.Random(6), dt.date(2025, 12, 1)
+    day = lambda: end + dt.timedelta(draw.randrange(-100, 95))
+    people = [f"c{i}" for i in range(12)] + [None]
+    bought = [(draw.choice(people), day(), 1.0) for _ in range(25)]
+    said = [[(draw.choice(people), day(), draw.choice([None, "", "Slow ÉTÉ, slow", "my x2y", "thanks!", "42"])) for _ in range(60)] for _ in range(2)]
+    gap = lambda d: (d - end).days
+    active = {c for c, d, _ in bought if c and -90 <= gap(d) <= 0}
+    stayed = {c for c, d, _ in bought if 1 <= gap(d) <= 90}
+    words = {}
+    for c, d, text in said[0] + said[1]:
+        if c in active and -90 <= gap(d) <= 0 and text is not None:
+            words.setdefault("", set()).add(c)
+            for word in "".join(ch if ch.isalpha() else " " for ch in text.lower()).split():
+                words.setdefault(word, set()).add(c)
+    share = {w: len(cs - stayed) / len(cs) for w, cs in words.items()}
+    purchases = spark.createDataFrame(bought, "customer_id string, date date, amount double")
+    tables = [spark.createDataFrame(rows, "customer_id string, date date, text string") for rows in said]
+    found = H.lapse_words(EventTables(purchases, tables[0].unionByName(tables[0]), tables[1]), str(end)).collect()
+    assert {r.word: (r.customers, r.lapsed_customers) for r in found} == {w: (len(cs), len(cs - stayed)) for w, cs in words.items() if w}
+    for r in found:
+        assert r.lapse_share == pytest.approx(share[r.word]) and r.lift == pytest.approx(share[r.word] / share[""])
+
+
+def test_spend_forecast_ranks_customers_and_ignores_later_rows(spark, sf01, tmp_path):
+    for t in EVENT_TABLES:
+        spark.read.parquet(f"{sf01}/{t}.parquet").where("date <= '2025-12-01'").write.parquet(str(tmp_path / f"{t}.parquet"))
+    found = jobs.spend_forecast(spark, sf01).toPandas()
+    assert found["forecast_spend"].min() >= 0
+    assert found["forecast_spend"].rank().corr(found["later_spend"].rank()) >= 0.6
+    cut = jobs.spend_forecast(spark, str(tmp_path)).toPandas().set_index("customer_id")
+    assert cut["later_spend"].max() == 0
+    assert (cut["forecast_spend"] - found.set_index("customer_id")["forecast_spend"]).abs().max() < 1e-6

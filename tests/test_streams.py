@@ -107,7 +107,7 @@ def test_ingest_stream_quarantines_bad_dates(spark, scratch):
     r = out.first()
     assert (r["table"], r["rows"], r["quarantined"]) == ("purchases", 3, 2)
     landed = spark.read.parquet(os.path.join(scratch, "raw", "purchases"))
-    assert sorted(x["customer_id"] for x in landed.collect()) == ["A", "A", "D"]
+    assert sorted(map(tuple, landed.collect())) == [("A", "2026-01-02", 5.0), ("A", "2026-01-02", 5.0), ("D", "2026-02-03", 7.0)]
 
 
 def test_replaced_input_is_read_again(spark, scratch):
