@@ -11,6 +11,7 @@ joins back to the features.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -37,8 +38,8 @@ class RetentionRun:
     """One batch over a set of event tables.
 
     ``probabilities`` is ``"standin"`` (closed-form churn probability) or
-    ``"model"`` (the best fitted churn model). ``classifier`` optionally scores
-    the texts; keyword scoring is used otherwise.
+    ``"model"`` (the best fitted churn model of ``candidates``, all by default).
+    ``classifier`` optionally scores the texts; keyword scoring is used otherwise.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class RetentionRun:
         probabilities: str = STANDIN,
         classifier: PipelineModel | None = None,
         model_store: str | None = None,
+        candidates: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.events = events
@@ -58,6 +60,7 @@ class RetentionRun:
         self.probabilities = probabilities
         self.classifier = classifier
         self.model_store = model_store
+        self.candidates = candidates
         self.report: dict = {}
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
@@ -91,9 +94,9 @@ class RetentionRun:
 
     @cached_property
     def models(self):
-        from churnlab.operators.models import train_churn_models
+        from churnlab.operators.models import CANDIDATES, train_churn_models
 
-        return train_churn_models(self.features, seed=self.config.seed, store=self.model_store)
+        return train_churn_models(self.features, self.config.seed, self.candidates or CANDIDATES, self.model_store)
 
     @cached_property
     def predictions(self) -> DataFrame:

@@ -416,7 +416,7 @@ def retention_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return _row_counts({**{t: getattr(run.events, t) for t in EVENT_TABLES}, "rfm_base": run.rfm_base, "sentiment": run.sentiment}).unionByName(published)
 
 
-def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def tweet_retention_run(spark: SparkSession, source_dir: str, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """Adapt the support-tweet dump to event tables, run the whole batch on them, return the quality report."""
     from churnlab.plans.mart import quality_checks as checks
     from churnlab.sources.tables import table_path
@@ -425,7 +425,8 @@ def tweet_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
     base = run_zone(spark, source_dir, "tweet_run")
     adapt(spark, table_path(source_dir, "tweets"), f"{base}/raw").collect()
     events = EventTables(*(spark.read.parquet(f"{base}/raw/{t}") for t in EVENT_TABLES))
-    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "tweet_models"))
+    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "tweet_models"),
+                       candidates=candidates)
     address = published_address(spark, source_dir, "tweet_mart")
     _publish(run, address)
     return checks(spark, latest(spark, address), {t: getattr(events, t) for t in EVENT_TABLES})
@@ -452,14 +453,16 @@ def synthetic_event_tables(spark: SparkSession, source_dir: str, n: int | None =
     return _row_counts({t: getattr(events, t) for t in EVENT_TABLES}, F.count_distinct("customer_id").alias("customers"))
 
 
-def synthetic_retention_run(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+def synthetic_retention_run(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42,
+                            candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """Generate synthetic events, run the whole batch on them alone, check it; rows of every table written."""
     from churnlab.plans.mart import quality_checks as checks
 
     base = run_zone(spark, source_dir, "synthetic_run")
     events = _synthetic_events(spark, source_dir, base, n, seed)
     raw = {t: getattr(events, t) for t in EVENT_TABLES}
-    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "synthetic_models"))
+    run = RetentionRun(spark, events, base, probabilities=MODEL, model_store=zone_for(spark, source_dir, "synthetic_models"),
+                       candidates=candidates)
     address = published_address(spark, source_dir, "synthetic_mart")
     published = _publish(run, address)
     broken = [r["rule"] for r in checks(spark, latest(spark, address), raw).where(~F.col("passed")).collect()]
