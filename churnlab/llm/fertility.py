@@ -30,8 +30,11 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "entropy")
-#: Interquartile ranges that a measure may lie beyond the quartiles of its peers, and the least distance allowed.
-REACH = {"chars_per_token": (6.0, 0.5), "byte_share": (6.0, 0.1), "entropy": (2.0, 0.3)}
+#: Interquartile ranges that a measure may lie below and above the quartiles of its peers, each with the least distance
+#: allowed. Loops and lists show in a low entropy; a high one is mostly a rich vocabulary.
+REACH = {
+    "chars_per_token": ((6.0, 0.5), (6.0, 0.5)), "byte_share": ((6.0, 0.1), (6.0, 0.1)), "entropy": ((2.0, 0.3), (6.0, 1.0)),
+}
 #: Fewest distinct texts to take a band from; with fewer, texts of other lengths or languages are added.
 LEAST_PEERS = 30
 SCHEMA = ", ".join(["language string", "script string", "length long", *(f"{c} long" for c in COUNTS), *(f"{m} double" for m in MEASURES)])
@@ -143,10 +146,10 @@ def limits(texts: DataFrame, family: str) -> DataFrame:
     heard = heard.select(family, *MEASURES, F.explode("_judged").alias("_judged")).withColumn("entropy", F.col("entropy") + F.col("_judged.moved"))
 
     found = []
-    for name, (reach, least) in REACH.items():
+    for name, reaches in REACH.items():
         q = F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.75)), 2000)
-        slack = F.greatest(reach * (q[1] - q[0]), F.lit(least))
-        found += [(q[0] - slack).alias(f"{name}_low"), (q[1] + slack).alias(f"{name}_high")]
+        below, above = (F.greatest(reach * (q[1] - q[0]), F.lit(least)) for reach, least in reaches)
+        found += [(q[0] - below).alias(f"{name}_low"), (q[1] + above).alias(f"{name}_high")]
     return heard.groupBy(family, F.col("_judged.length").alias("length")).agg(F.count(F.lit(1)).alias("n_texts"), *found)
 
 
@@ -180,8 +183,8 @@ def quality_verdicts(docs: DataFrame, ids: Sequence[str] = ("doc_id",), text: st
     """One row per row of ``docs``: the id columns, ``COUNTS``, ``base_failed``, ``kept`` and ``MEASURES``.
 
     A row stays if it passes the base rule and all its measures lie in the bands
-    of its ``peers``, the texts of its language of about its length. Null texts count as empty and fail. An empty table gives an
-    empty result.
+    of its ``peers``, the texts of its language of about its length. Null texts
+    count as empty and fail. An empty table gives an empty result.
     """
     group = F.concat_ws("/", "language", "script", "length").alias("group")
     rows = staged(fertility(docs, ids, text, lang, model).select("*", group), "fertility")
