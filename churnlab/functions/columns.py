@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -13,15 +13,19 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
-def exact_sum(amount: Column) -> Column:
+def exact_sum(amount: Column, over: WindowSpec | None = None) -> Column:
     """Sum of a double column in decimal arithmetic, so that it does not depend on the order of rows; NaN is skipped.
 
     Amounts are taken to nine decimals. A group with an infinite amount, or one
-    of 19 digits or more, is summed in floating point.
+    of 19 digits or more, is summed in floating point. With ``over`` the sum
+    runs over that window instead of a group.
     """
     known = nan_to_null(amount)
     exact = known.try_cast("decimal(28,9)")
-    return F.when(F.count(exact) == F.count(known), F.sum(exact).cast("double")).otherwise(F.sum(known))
+    counts, sums = (F.count(exact), F.count(known)), (F.sum(exact), F.sum(known))
+    if over is not None:
+        counts, sums = [c.over(over) for c in counts], [s.over(over) for s in sums]
+    return F.when(counts[0] == counts[1], sums[0].cast("double")).otherwise(sums[1])
 
 
 def clean_number(c: Column) -> Column:

@@ -6,7 +6,7 @@ partitioning or row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.config import DEFAULT_AS_OF
@@ -131,3 +131,19 @@ def retention_cohorts(purchases: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "customers", "cohort_size",
         (F.col("customers") / F.col("cohort_size")).alias("retention_share"),
     )
+
+
+def purchases_until(days: DataFrame, asked: DataFrame) -> DataFrame:
+    """What each customer had bought by the end of each ``(customer_id, date)`` of ``asked``; without purchases by then, no row.
+
+    ``days`` has one row per customer and day with its ``purchases`` and what
+    was ``spent``. The sums run along a customer's days, so the work per
+    customer is bounded by the calendar, not by the number of purchases.
+    """
+    questions = asked.select("customer_id", "date").distinct().withColumn("asked", F.lit(True))
+    until = Window.partitionBy("customer_id").orderBy("date")
+    both = days.withColumn("bought", F.col("date")).unionByName(questions, allowMissingColumns=True)
+    running = both.select(
+        "customer_id", "date", "asked", F.sum("purchases").over(until).alias("purchases_before"),
+        F.coalesce(exact_sum(F.col("spent"), until), F.lit(0.0)).alias("spent_before"), F.max("bought").over(until).alias("last_purchase"))
+    return running.where("asked AND purchases_before > 0").drop("asked")

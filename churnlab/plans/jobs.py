@@ -478,6 +478,13 @@ def tweet_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return response_times(clean_tweets(spark, source_dir))
 
 
+def support_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support tweets as conversations: did the customer's mood improve, and who had the last word?"""
+    from churnlab.operators.conversations import support_conversations as conversations
+
+    return conversations(_tweets(spark, source_dir))
+
+
 # --- streams --------------------------------------------------------------
 def _stream_dirs(spark, source_dir, name, tables):
     """Output folder and checkpoint of a stream; the checkpoint lives beside the output it describes.
@@ -510,6 +517,15 @@ def sentiment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run(spark, table_path(source_dir, "support_tickets"), table_path(source_dir, "social_mentions"), out, ckpt)
 
 
+def negative_contact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative tickets and mentions of buyers, with what each customer had bought by then."""
+    from churnlab.sources.tables import table_path
+    from churnlab.streaming.jobs import negative_contact_stream as run
+
+    out, ckpt = _stream_dirs(spark, source_dir, "negative_contact_stream", EVENT_TABLES)
+    return run(spark, *[table_path(source_dir, t) for t in EVENT_TABLES], out, ckpt)
+
+
 def event_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from churnlab.sources.tables import table_path
     from churnlab.streaming.jobs import event_ingest_stream as run

@@ -40,7 +40,7 @@ ORACLE_QUERIES = (
     "value_measures", "campaign_roi", "cost_per_saved_customer", "high_confidence_value", "top_decile_value",
     "best_scenario", "budget_targeted_value", "value_decomposition", "segment_confidence_matrix",
     "clean_tweets", "tweet_tickets", "tweet_mentions", "author_activity", "rfm_stream", "sentiment_stream",
-    "tweet_ticket_stream", "retention_cohorts",
+    "tweet_ticket_stream", "retention_cohorts", "support_conversations", "negative_contact_stream",
 )
 
 

@@ -1,8 +1,9 @@
-"""Streaming versions of ingest, RFM, sentiment and the tweet-to-ticket mapping."""
+"""Streaming versions of ingest, RFM, sentiment, alerts and the tweet-to-ticket mapping."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 from churnlab.config import DEFAULT_AS_OF
 from churnlab.functions.columns import exact_sum, nan_to_null
 from churnlab.functions.stats import scalars
-from churnlab.operators.sentiment import SCORE_UNIT, TEXT_COLUMNS, keyword_units
+from churnlab.operators.rfm import purchases_until
+from churnlab.operators.sentiment import SCORE_UNIT, TEXT_COLUMNS, keyword_sentiment, keyword_units
 from churnlab.session import materialize
 from churnlab.sources.files import parsed_date
 from churnlab.sources.published import publish, read_published, versions
@@ -60,8 +62,8 @@ def _changelog_writer(out_dir: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, key: str, schema_cols) -> DataFrame:
-    """The newest changelog row of every key (the state after the last committed batch).
+def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], schema_cols: Sequence[str]) -> DataFrame:
+    """The newest changelog row of every combination of ``keys`` (the state after the last committed batch).
 
     The result is published beside the changelog, so the next call reads that
     and the batches after it instead of the whole log.
@@ -72,11 +74,11 @@ def latest_per_key(spark: SparkSession, out_dir: str, key: str, schema_cols) ->
         state = read_published(spark, address, "rows")
         log = log.where(F.col("batch_id") > (scalars(state, upto=F.max("batch_id"))["upto"] or 0))
         if log.isEmpty():
-            return state.select(key, *schema_cols)
+            return state.select(*keys, *schema_cols)
         log = state.unionByName(log)
-    newest = log.groupBy(key).agg(F.max_by(F.struct(*schema_cols), F.col("batch_id")).alias("_row"), F.max("batch_id").alias("batch_id"))
-    newest = newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in schema_cols], "batch_id")
-    return publish(spark, address, lambda folder: materialize(newest, f"{folder}/rows")).select(key, *schema_cols)
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*schema_cols), F.col("batch_id")).alias("_row"), F.max("batch_id").alias("batch_id"))
+    newest = newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in schema_cols], "batch_id")
+    return publish(spark, address, lambda folder: materialize(newest, f"{folder}/rows")).select(*keys, *schema_cols)
 
 
 def start_aggregate(agg: DataFrame, changelog: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -112,7 +114,7 @@ def rfm_stream(spark: SparkSession, purchases_path: str, out_dir: str, checkpoin
     """
     state = rfm_state(read_stream(spark, purchases_path, files_per_batch=files_per_batch))
     run_to_end(start_aggregate(state, f"{out_dir}/changelog", checkpoint))
-    current = latest_per_key(spark, out_dir, "customer_id", ["last_purchase", "frequency", "total"])
+    current = latest_per_key(spark, out_dir, ["customer_id"], ["last_purchase", "frequency", "total"])
     return rfm_from_state(current, as_of)
 
 
@@ -141,10 +143,35 @@ def sentiment_stream(spark: SparkSession, tickets_path: str, mentions_path: str,
     mentions = read_stream(spark, mentions_path, files_per_batch=files_per_batch).select(*TEXT_COLUMNS)
     state = sentiment_state(tickets.unionByName(mentions))
     run_to_end(start_aggregate(state, f"{out_dir}/changelog", checkpoint))
-    current = latest_per_key(spark, out_dir, "customer_id", ["text_rows", "units", "min_units", "max_units"])
+    current = latest_per_key(spark, out_dir, ["customer_id"], ["text_rows", "units", "min_units", "max_units"])
     return sentiment_from_state(current)
 
 
+# --- alerts on negative contacts ------------------------------------------
+def negative_contact_stream(spark: SparkSession, purchases_path: str, tickets_path: str, mentions_path: str, out_dir: str,
+                            checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every negative ticket or mention of a buyer so far, with what the customer had bought by that day.
+
+    Contacts are scored as they arrive and land once each. Purchases are kept
+    as one running sum per customer and day, so a purchase that arrives after
+    the contact, but is dated before it, corrects the alert at the next call.
+    """
+    bought = read_stream(spark, purchases_path, files_per_batch=files_per_batch).where("customer_id IS NOT NULL AND date IS NOT NULL")
+    days = bought.groupBy("customer_id", "date").agg(F.count(F.lit(1)).alias("purchases"), exact_sum(F.col("amount")).alias("spent"))
+    tickets, mentions = (
+        read_stream(spark, path, files_per_batch=files_per_batch).select(F.lit(source).alias("source"), *TEXT_COLUMNS)
+        for source, path in (("support_tickets", tickets_path), ("social_mentions", mentions_path)))
+    negative = keyword_sentiment(tickets.unionByName(mentions)).where("sentiment_score < 0 AND customer_id IS NOT NULL")
+    landing = (negative.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/contacts")
+               .option("checkpointLocation", f"{checkpoint}/contacts").trigger(availableNow=True).start())
+    for query in (landing, start_aggregate(days, f"{out_dir}/changelog", f"{checkpoint}/purchases")):
+        run_to_end(query)
+    contacts = spark.read.schema(negative.schema).parquet(f"{out_dir}/contacts")
+    current = latest_per_key(spark, out_dir, ["customer_id", "date"], ["purchases", "spent"])
+    return contacts.join(purchases_until(current, contacts), ["customer_id", "date"]).select(
+        "source", *TEXT_COLUMNS, "sentiment_score", "purchases_before", "spent_before", "last_purchase")
+
+
 # --- ingest ---------------------------------------------------------------
 def event_ingest_stream(spark: SparkSession, paths: dict[str, str], raw_zone: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:

@@ -76,6 +76,34 @@ def test_sentiment_stream_equals_batch(spark, odd, scratch):
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
+def test_late_purchases_correct_alerts(spark, scratch):
+    """Made-up contacts and purchases: what arrives later but is dated earlier counts, and nothing is doubled."""
+    folders = {t: os.path.join(scratch, t) for t in ("purchases", "support_tickets", "social_mentions")}
+
+    def arrive(table, rows, name):
+        os.makedirs(folders[table], exist_ok=True)
+        value = "amount double" if table == "purchases" else "text string"
+        frame = spark.createDataFrame(rows, f"customer_id string, day string, {value}")
+        frame = frame.selectExpr("customer_id", "CAST(day AS date) AS date", value.split()[0])
+        pq.write_table(frame.toArrow(), os.path.join(folders[table], name))
+
+    def alerts():
+        got = SJ.negative_contact_stream(spark, *folders.values(), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+        return sorted((r.source, r.customer_id, str(r.date), r.sentiment_score, r.purchases_before, r.spent_before, str(r.last_purchase))
+                      for r in got.collect())
+
+    arrive("purchases", [("A", "2026-01-02", 5.0), ("A", "2026-01-09", 7.0), ("B", "2026-01-05", None), (None, "2026-01-01", 1.0)], "1.parquet")
+    arrive("support_tickets", [("A", "2026-01-05", "slow"), ("A", "2026-01-05", "slow"), ("C", "2026-01-05", "slow"), (None, "2026-01-05", "slow")], "1.parquet")
+    arrive("social_mentions", [("B", "2026-01-05", "bugs"), ("B", "2026-01-04", "bugs"), ("A", "2026-01-10", "great")], "1.parquet")
+    ticket = ("support_tickets", "A", "2026-01-05", -1.0)
+    mention = ("social_mentions", "B", "2026-01-05", -1.0, 1, 0.0, "2026-01-05")
+    assert alerts() == [mention, (*ticket, 1, 5.0, "2026-01-02"), (*ticket, 1, 5.0, "2026-01-02")]
+    arrive("purchases", [("A", "2026-01-04", float("nan")), ("A", "2026-01-02", 5.0), ("C", "2026-01-05", 2.5)], "2.parquet")
+    want = [mention, (*ticket, 3, 10.0, "2026-01-04"), (*ticket, 3, 10.0, "2026-01-04"), ("support_tickets", "C", "2026-01-05", -1.0, 1, 2.5, "2026-01-05")]
+    assert alerts() == want
+    assert alerts() == want
+
+
 def test_tweet_ticket_stream_equals_batch(spark, odd, scratch):
     src = os.path.join(scratch, "tweets")
     pieces = _pieces(os.path.join(odd, "tweets.parquet"), src, 3)
