@@ -111,7 +111,9 @@ def lapse_after_contact(events: EventTables, until: str, quiet_days: int = 90) -
     A contact dated on or before ``until`` counts if its customer bought on that
     day or in the ``quiet_days`` before it; it is lapsed if nothing was bought
     in the ``quiet_days`` after it. Equal contacts are counted before they meet
-    the purchases, so a customer with many brings few rows.
+    the purchases, so a customer with many brings few rows. Days are compared in
+    the sums: as a filter they would move into the join, and Spark's sort-merge
+    join can't evaluate them there.
     """
     score = keyword_score(F.col("text"))
     mood = F.when(score < 0, F.lit("negative")).when(score > 0, F.lit("positive")).otherwise(F.lit("neutral"))
@@ -123,10 +125,11 @@ def lapse_after_contact(events: EventTables, until: str, quiet_days: int = 90) -
     counted = contacts("support_tickets").unionByName(contacts("social_mentions"))
     counted = counted.groupBy("source", "customer_id", "date", "mood").agg(F.count(F.lit(1)).alias("n"))
     met = counted.join(purchase_days(events.purchases), "customer_id")
-    met = met.where(bought_between(F.col("bought"), F.date_sub("date", quiet_days), F.col("date")))
+    active = bought_between(F.col("bought"), F.date_sub("date", quiet_days), F.col("date"))
     later = bought_between(F.col("bought"), F.date_add("date", 1), F.date_add("date", quiet_days))
-    found = met.groupBy("source", "mood").agg(F.sum("n").alias("contacts"), F.sum(F.when(later, 0).otherwise(F.col("n"))).alias("lapsed_contacts"))
-    return found.withColumn("lapse_share", F.col("lapsed_contacts") / F.col("contacts"))
+    found = met.groupBy("source", "mood").agg(
+        F.sum(F.when(active, F.col("n")).otherwise(0)).alias("contacts"), F.sum(F.when(active & ~later, F.col("n")).otherwise(0)).alias("lapsed_contacts"))
+    return found.where("contacts > 0").withColumn("lapse_share", F.col("lapsed_contacts") / F.col("contacts"))
 
 
 # --- words of customers who leave -----------------------------------------------

@@ -73,6 +73,17 @@ def test_lapses_equal_brute_force(spark):
         assert found == {k[:2]: (counts[(*k[:2], True)] + counts[(*k[:2], False)], counts[(*k[:2], True)]) for k in counts}
 
 
+def test_lapses_are_the_same_when_tables_are_too_large_to_broadcast(spark, sf001):
+    events = load_event_tables(spark, sf001)
+    expected = sorted(H.lapse_after_contact(events, "2025-12-01").collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert expected and sorted(H.lapse_after_contact(events, "2025-12-01").collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_purchase_bits_around_word_borders(spark):
     epoch = dt.date(1970, 1, 1)
     days = [epoch + dt.timedelta(d) for d in (-1, 0, 63, 20_000)]
