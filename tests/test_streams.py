@@ -102,6 +102,8 @@ def test_late_purchases_correct_alerts(spark, scratch):
     want = [mention, (*ticket, 3, 10.0, "2026-01-04"), (*ticket, 3, 10.0, "2026-01-04"), ("support_tickets", "C", "2026-01-05", -1.0, 1, 2.5, "2026-01-05")]
     assert alerts() == want
     assert alerts() == want
+    # State would grow with every day on which a customer buys.
+    assert not [folder for folder, _, _ in os.walk(os.path.join(scratch, "ckpt")) if os.path.basename(folder) == "state"]
 
 
 def test_tweet_ticket_stream_equals_batch(spark, odd, scratch):
