@@ -48,6 +48,19 @@ def test_words_with_keywords_are_taken_out(spark):
     assert [r[0].split() for r in rows.select(S.without_keywords(F.col("text"))).collect()] == [[",", "reply:", "!"], ["kind"]]
 
 
+def test_fitting_reads_the_texts_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for r in rows:
+            seen.add(1)
+            yield r
+
+    rows = [("good kind service", 1.0), ("bad rude answer", 0.0)] * 10
+    S.fit_text_classifier(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).mapPartitions(count), "text string, label double"))
+    assert seen.value == len(rows)
+
+
 def test_held_out_texts_are_told_apart_without_their_keywords(spark, sf01):
     """Fitted on one half of the distinct texts, the classifier ranks the other half's mood with all keywords masked."""
     every = S.keyword_labels(S.text_events(*(spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("support_tickets", "social_mentions")))).distinct()
