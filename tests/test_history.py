@@ -106,6 +106,24 @@ def test_later_rows_never_change_backtest_probabilities(spark, sf001, tmp_path):
     assert [r.model for r in metrics] == ["logistic_regression"] and metrics[0].roc_auc >= 0.75
 
 
+def test_forest_grown_in_parts_holds_few_trees_and_votes_with_all(spark, monkeypatch):
+    """Made-up customers whose churn is half chance, so that trees grow deep."""
+    draw, grown, fit = random.Random(8), [], M.fit_forest
+    rows = [(f"c{i}", int(draw.random() < i / 300), *[float(i + draw.randrange(40)) for _ in M.MODEL_FEATURES]) for i in range(300)]
+    people = spark.createDataFrame(rows, ["customer_id", "churned", *M.MODEL_FEATURES])
+
+    def watched(train, trees=250, **kw):
+        grown.append(trees)
+        return fit(train, trees=trees, max_depth=4, **kw)
+
+    monkeypatch.setattr(M, "fit_forest", watched)
+    monkeypatch.setitem(M.FITTERS, "random_forest", watched)
+    monkeypatch.setattr(M.forest_votes, "__defaults__", (42, 7, 900))
+    scored = M.backtest(people, people, candidates=["random_forest"])
+    assert grown == [3, 3, 1] and scored.count() == 300
+    assert scored.where("churn_probability between 0 and 1").count() == 300 and M.roc_auc(scored).first()["roc_auc"] >= 0.75
+
+
 def test_policy_backtest_counts_every_customer(spark, sf001):
     rows = jobs.policy_backtest(spark, sf001).collect()
     purchases = load_event_tables(spark, sf001).purchases.where(F.col("customer_id").isNotNull())
