@@ -1,6 +1,8 @@
 """Plan shape: scans read only the columns a job needs, and the keyword path runs no Python."""
 
+from churnlab.operators import sentiment as S
 from churnlab.plans import jobs
+from churnlab.sources.tables import load_event_tables
 
 
 def _plan(df) -> str:
@@ -21,3 +23,9 @@ def test_text_scan_prunes_columns(spark, sf001):
 def test_actions_plan_has_no_python(spark, sf001):
     plan = _plan(jobs.customer_actions(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_customer_sentiment_lower_cases_each_text_once(spark, sf001):
+    events = load_event_tables(spark, sf001)
+    plan = _plan(S.customer_sentiment(S.text_events(events.support_tickets, events.social_mentions)))
+    assert plan.count("lower(text") == 1
