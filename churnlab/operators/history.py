@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlab.config import HealthRules
 from churnlab.functions.columns import nan_to_null
-from churnlab.functions.stats import lit, scalars, spread
+from churnlab.functions.stats import distinct_rows, lit, scalars, spread
 from churnlab.operators.features import standin_probability
 from churnlab.operators.health import bounds, with_health
 from churnlab.operators.sentiment import SCORE_UNIT, keyword_score, keyword_units
@@ -133,6 +133,10 @@ def lapse_after_contact(events: EventTables, until: str, quiet_days: int = 90) -
 
 
 # --- words of customers who leave -----------------------------------------------
+#: Different words of a text, about; it sets the number of tasks only.
+TEXT_WORDS = 10
+
+
 def lapse_words(events: EventTables, until: str, days: int = 90) -> DataFrame:
     """How often customers used each word in the ``days`` + 1 days up to ``until``, and how many of them then bought nothing for ``days`` days.
 
@@ -146,10 +150,11 @@ def lapse_words(events: EventTables, until: str, days: int = 90) -> DataFrame:
     buyers = events.purchases.where(F.col("customer_id").isNotNull() & (now | next_days)).groupBy("customer_id").agg(
         F.bool_or(now).alias("active"), (~F.bool_or(next_days)).cast("int").alias("lapsed")).where("active").drop("active")
     texts = [getattr(events, t).where(F.col("text").isNotNull() & now).select("customer_id", "text") for t in ("support_tickets", "social_mentions")]
+    said = spread(texts[0].unionByName(texts[1])).where(F.col("customer_id").isNotNull())
+    everyone = scalars(buyers.join(said.select("customer_id").distinct(), "customer_id", "left_semi"), share=F.avg("lapsed"))["share"]
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    used = spread(texts[0].unionByName(texts[1])).select("customer_id", F.explode(words).alias("word")).distinct()
-    used = used.join(buyers, "customer_id")
+    used = said.join(buyers, "customer_id").select("customer_id", "lapsed", F.explode(words).alias("word")).where("word <> ''")
+    used = distinct_rows(used, said.count() * TEXT_WORDS)
     counts = used.groupBy("word").agg(F.count(F.lit(1)).alias("customers"), F.sum("lapsed").alias("lapsed_customers"))
     share = F.col("lapsed_customers") / F.col("customers")
-    everyone = scalars(used.select("customer_id", "lapsed").distinct(), share=F.avg("lapsed"))["share"]
-    return counts.where("word <> ''").withColumn("lapse_share", share).withColumn("lift", F.try_divide(share, lit(everyone)))
+    return counts.withColumn("lapse_share", share).withColumn("lift", F.try_divide(share, lit(everyone)))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from churnlab.functions import stats
 from churnlab.operators import history as H
 from churnlab.operators import models as M
 from churnlab.plans import jobs
@@ -174,6 +175,16 @@ def test_lapse_words_equal_brute_force(spark):
         assert r.lapse_share == pytest.approx(share[r.word]) and r.lift == pytest.approx(share[r.word] / share[""])
 
 
+def test_lapse_words_of_larger_tables_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stats, "TASK_ROWS", 10)
+    day = dt.date(2025, 11, 1)
+    texts = spark.createDataFrame([(f"c{i}", day, "made up for the test") for i in range(20)], "customer_id string, date date, text string")
+    bought = spark.createDataFrame([(f"c{i}", day, 1.0) for i in range(20)], "customer_id string, date date, amount double")
+    found = H.lapse_words(EventTables(bought, texts, texts), "2025-12-01")
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.customers, r.lift) for r in found.collect()} == {(w, 20, 1.0) for w in "made up for the test".split()}
+
+
 def test_spend_forecast_ranks_customers_and_ignores_later_rows(spark, sf01, tmp_path):
     for t in EVENT_TABLES:
         spark.read.parquet(f"{sf01}/{t}.parquet").where("date <= '2025-12-01'").write.parquet(str(tmp_path / f"{t}.parquet"))
