@@ -74,3 +74,13 @@ def test_trained_models_on_smallest_tables(spark, sf001):
     assert len(imp) == 9 and [r["rank"] for r in sorted(imp, key=lambda r: r["rank"])] == list(range(1, 10))
     if best["model"] != "logistic_regression":
         assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
+
+
+def test_candidates_share_written_training_rows(spark):
+    rows = [(f"C{i:03}", i % 2, *[float(i)] * len(M.MODEL_FEATURES)) for i in range(50)]
+    features = spark.createDataFrame(rows, ["customer_id", "churned", *M.MODEL_FEATURES])
+    split = M.stratified_split(features)
+    train, test = M.train_and_test(features, split)
+    for which, part in (("train", train), ("test", test)):
+        assert {r.customer_id for r in part.collect()} == {r.customer_id for r in split.where(F.col("split") == which).collect()}
+        assert "Join" not in part._jdf.queryExecution().executedPlan().toString()
