@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.functions.stats import scalars
+from churnlab.functions.stats import distinct_rows, scalars
 from churnlab.session import materialize
 
 _OUTER_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
@@ -23,15 +23,14 @@ def repair_table(table: DataFrame, name: str, folder: str) -> DataFrame:
 
     Rows that are equal in every column after the repair are one posting. Equal
     means what it means for grouping: null equals null, NaN equals NaN and 0.0
-    equals -0.0. Each task drops its own repeats before rows are exchanged, and
-    rows are dealt out by all their columns, so a customer with many rows is
-    spread over all tasks. Returns one row of counts.
+    equals -0.0. Rows are dealt out by all their columns, so a customer with
+    many rows is spread over all tasks. Returns one row of counts.
     """
     fixed = repaired_id(F.col("customer_id"))
     known = F.coalesce(fixed != "", F.lit(False))
     read = scalars(table, rows_read=F.count(F.lit(1)), ids_repaired=F.count_if(known & (fixed != F.col("customer_id"))))
     aside = materialize(table.where(~known), f"{folder}/quarantine/{name}").count()
-    written = materialize(table.where(known).withColumn("customer_id", fixed).distinct(), f"{folder}/{name}")
+    written = materialize(distinct_rows(table.where(known).withColumn("customer_id", fixed), read["rows_read"]), f"{folder}/{name}")
     counts = written.agg(F.count(F.lit(1)).alias("rows_written"), F.count_distinct("customer_id").alias("customers"))
     rows_read, quarantined, repaired = (F.lit(n).cast("long") for n in (read["rows_read"], aside, read["ids_repaired"]))
     repeats = rows_read - quarantined - F.col("rows_written")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from churnlab.functions import stats
 from churnlab.plans import jobs
 from churnlab.sources.published import latest
 from churnlab.sources.repair import repair_table
@@ -29,3 +30,10 @@ def test_all_tables_and_a_second_run(spark, odd, tmp_path):
     for r in first:
         again = repair_table(spark.read.parquet(f"{folder}/{r.table}"), r.table, str(tmp_path)).first()
         assert tuple(again) == (r.table, r.rows_written, 0, 0, 0, r.rows_written, r.customers)
+
+
+def test_larger_tables_are_repaired_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stats, "TASK_ROWS", 10)
+    table = spark.createDataFrame([(f"C{i % 90}", DAY, float(i % 90)) for i in range(180)], "customer_id string, date date, amount double")
+    assert tuple(repair_table(table, "purchases", str(tmp_path)).first()) == ("purchases", 180, 0, 0, 90, 90, 90)
+    assert len(list((tmp_path / "purchases").glob("part-*"))) > 10
