@@ -84,3 +84,20 @@ def test_candidates_share_written_training_rows(spark):
     for which, part in (("train", train), ("test", test)):
         assert {r.customer_id for r in part.collect()} == {r.customer_id for r in split.where(F.col("split") == which).collect()}
         assert "Join" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidates_fitted_together_share_the_cores(spark, monkeypatch):
+    taken = {}
+
+    class NoFit:
+        def __init__(self, stages):
+            self.name = type(stages[-1]).__name__
+
+        def fit(self, data):
+            taken[self.name] = data.rdd.getNumPartitions()
+
+    monkeypatch.setattr(M, "Pipeline", NoFit)
+    train = spark.createDataFrame([(f"C{i}", i % 2, *[float(i)] * len(M.MODEL_FEATURES)) for i in range(20)], ["customer_id", "churned", *M.MODEL_FEATURES])
+    M.fit_forest(train)
+    M.fit_boosted(train)
+    assert len(taken) == 2 and sum(taken.values()) <= spark.sparkContext.defaultParallelism
