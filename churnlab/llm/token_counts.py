@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.groups import as_row, values, with_group
@@ -38,6 +38,11 @@ def read_cache(spark: SparkSession, path: str | None) -> DataFrame:
         return empty
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text as the tokenizer normalises it; ``replace`` searches bytes, ``translate`` would look up every character."""
+    return F.unhex(F.sha2(F.replace(text, F.lit(SPACE), F.lit(" ")).cast("binary"), 256))
+
+
 def token_counts(docs: DataFrame, model: str | None = None, cache: str | None = None, ids: Sequence[str] = ("doc_id",),
                  text: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id columns, ``n_bytes`` (UTF-8) and ``n_tokens``, both long.
@@ -58,7 +63,7 @@ def token_counts(docs: DataFrame, model: str | None = None, cache: str | None =
 
     docs = placed(docs)
     text = F.coalesce(F.col("doc")[text], F.lit(""))
-    digest = F.unhex(F.sha2(F.translate(text, SPACE, " ").cast("binary"), 256))
+    digest = text_digest(text)
     named = [F.col("doc")[c].alias(c) for c in ids]
     rows = staged(docs.select(*named, *PLACE, F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")), "digests")
     total = rows.count()

@@ -1,5 +1,6 @@
 """Encoding, token counts and fertility against the tokenizer library. All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -11,8 +12,8 @@ from sentencepiece import SentencePieceProcessor
 from churnlab.llm import jobs
 from churnlab.llm.fertility import quality_verdicts, script
 from churnlab.llm.piece_scan import decoded, encoded
-from churnlab.llm.pieces import default_model
-from churnlab.llm.token_counts import read_cache, token_counts
+from churnlab.llm.pieces import SPACE, default_model
+from churnlab.llm.token_counts import read_cache, text_digest, token_counts
 from churnlab.session import zone_root
 from churnlab.sources.tables import read_table
 
@@ -54,6 +55,13 @@ def test_counts_equal_the_library_and_are_cached(spark, library, tmp_path):
     assert read_cache(spark, cache).count() == stored + 1
 
 
+def test_digests_are_those_of_the_normalised_text_without_a_lookup_per_character(spark):
+    texts = ["", "a b", f"a{SPACE}b", f"{SPACE}{SPACE} é😀{SPACE}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", text_digest(F.col("text")).alias("digest"))
+    assert {r.text: bytes(r.digest) for r in rows.collect()} == {t: hashlib.sha256(t.replace(SPACE, " ").encode()).digest() for t in texts}
+    assert "translate(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_job_keeps_its_counts(spark, sf001):
     first = sorted(jobs.token_counts(spark, sf001).collect())
     stored = read_cache(spark, f"{zone_root(spark)}/token_counts").count()
