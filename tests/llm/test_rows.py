@@ -27,10 +27,21 @@ def test_rows_are_taken_out_without_a_shuffle(docs, monkeypatch, most):
     assert left.columns == docs.columns
 
 
-def test_each_slice_reads_its_own_files(docs):
+@pytest.fixture
+def one_file_a_partition(spark):
+    """Otherwise the number of partitions depends on how many small files a read packs together."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_each_slice_reads_its_own_files(docs, one_file_a_partition):
+    docs = docs.select("*")
     placed = R.placed(docs)
     files = [placed.where(F.pmod("_file", F.lit(4)) == k).select("doc.text").rdd.getNumPartitions() for k in range(4)]
     assert sum(files) <= docs.rdd.getNumPartitions() + 4
+    assert sum(files) >= 9
 
 
 def test_rows_made_in_the_session(spark):
