@@ -29,3 +29,9 @@ def test_customer_sentiment_lower_cases_each_text_once(spark, sf001):
     events = load_event_tables(spark, sf001)
     plan = _plan(S.customer_sentiment(S.text_events(events.support_tickets, events.social_mentions)))
     assert plan.count("lower(text") == 1
+
+
+def test_statistics_of_scored_customers_join_nothing(spark, sf001):
+    run = jobs.retention_run(spark, sf001, "model", candidates=["logistic_regression"])
+    assert run.scored.columns == [*run.features.columns, "churn_probability"]
+    assert "Join" not in _plan(run.scored)
